@@ -12,11 +12,14 @@ projection, so detection is a narrow, shuffle-free step.
 
 from __future__ import annotations
 
+import json
+
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodweave.functions.plan import compute_once
 from moodweave.functions.text import letter_runs
 from moodweave.sources.reference import stop_words_by_language
 
@@ -24,38 +27,48 @@ UNDETERMINED = "und"
 
 
 def _word_map(words_to_langs: Mapping[str, Sequence[str]]) -> Column:
-    args: list[Column] = []
-    for word in sorted(words_to_langs):
-        args += [F.lit(word), F.array(*[F.lit(lang) for lang in sorted(words_to_langs[word])])]
-    return F.create_map(*args)
-
+    """word -> languages as one constant-folded map literal."""
+    doc = json.dumps({w: sorted(ls) for w, ls in sorted(words_to_langs.items())})
+    return F.from_json(F.lit(doc), "map<string,array<string>>")
 
-def _score(hit_langs: Column, lang: str) -> Column:
-    """(negated hit count, language): the minimum over languages is the winner."""
-    hits = F.size(F.filter(hit_langs, lambda h: h == F.lit(lang)))
-    return F.struct((-hits).alias("neg"), F.lit(lang).alias("lang"))
 
+def language_score(text: Column, words_to_langs: Mapping[str, Sequence[str]]) -> Column:
+    """struct(language, hits) for a text column, in one pass over its tokens.
 
-def detect_language(df: DataFrame, text_col: str, words_to_langs: Mapping[str, Sequence[str]],
-                    language_col: str = "language", hits_col: str = "hits") -> DataFrame:
-    """Add ``language`` and ``hits`` (the winning count) for the text column."""
+    The tokens' languages are tallied into one counter per language by
+    ``aggregate``; its finishing step picks the winner from the counters.
+    """
     langs = sorted({lang for ls in words_to_langs.values() for lang in ls})
     if not langs:
-        return df.withColumn(language_col, F.lit(UNDETERMINED)).withColumn(hits_col, F.lit(0).cast("bigint"))
+        return F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0).cast("bigint").alias("hits"))
     lookup = _word_map(words_to_langs)
     empty = F.array().cast("array<string>")
-    hit_langs = F.flatten(F.transform(letter_runs(F.col(text_col)),
+    hit_langs = F.flatten(F.transform(letter_runs(text),
                                       lambda t: F.coalesce(F.try_element_at(lookup, t), empty)))
-    tmp = "__lang_hits"
-    scored = df.withColumn(tmp, hit_langs)
-    scores = F.array(*[_score(F.col(tmp), lang) for lang in langs])
-    best = F.array_min(scores)
-    count = F.coalesce(-best.getField("neg"), F.lit(0))
-    found = F.col(tmp).isNotNull() & (count > 0)
-    return (scored
-            .withColumn(language_col, F.when(found, best.getField("lang")).otherwise(F.lit(UNDETERMINED)))
-            .withColumn(hits_col, F.when(found, count).otherwise(F.lit(0)).cast("bigint"))
-            .drop(tmp))
+    zero = F.struct(*[F.lit(0).cast("bigint").alias(lang) for lang in langs])
+
+    def add(acc: Column, hit: Column) -> Column:
+        return F.struct(*[(acc.getField(lang) + F.when(hit == F.lit(lang), 1).otherwise(0)).alias(lang)
+                          for lang in langs])
+
+    def pick(acc: Column) -> Column:
+        best = F.array_min(F.array(*[F.struct((-acc.getField(lang)).alias("neg"), F.lit(lang).alias("lang"))
+                                     for lang in langs]))
+        count = -best.getField("neg")
+        return F.struct(F.when(count > 0, best.getField("lang")).otherwise(F.lit(UNDETERMINED)).alias("language"),
+                        count.alias("hits"))
+
+    return F.when(text.isNull(), F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0).cast("bigint").alias("hits"))) \
+        .otherwise(F.aggregate(hit_langs, zero, add, pick))
+
+
+def detect_language(df: DataFrame, text_col: str, words_to_langs: Mapping[str, Sequence[str]],
+                    language_col: str = "language", hits_col: str = "hits") -> DataFrame:
+    """Add ``language`` and ``hits`` (the winning count) for the text column."""
+    scored = compute_once(df, _lang=language_score(F.col(text_col), words_to_langs))
+    return (scored.withColumn(language_col, F.col("_lang").getField("language"))
+            .withColumn(hits_col, F.col("_lang").getField("hits").cast("bigint"))
+            .drop("_lang"))
 
 
 def detect_language_with(df: DataFrame, text_col: str, stopwords: DataFrame, **kwargs) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from moodweave.sources.reference import stop_words, stop_words_by_language
-from moodweave.sources.tables import read_table
+from moodweave.sources.tables import read_table, spread
 
 
 class Tables:
@@ -20,17 +20,17 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
-    @property
+    @cached_property
     def messages(self) -> DataFrame:
-        return self.read("post_messages")
+        return spread(self.read("post_messages"))
 
     @property
     def lexicon(self) -> DataFrame:
         return self.read("emoji_lexicon")
 
-    @property
+    @cached_property
     def corpus(self) -> DataFrame:
-        return self.read("corpus_lines")
+        return spread(self.read("corpus_lines"))
 
     @property
     def archive(self) -> DataFrame:

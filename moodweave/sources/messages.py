@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodweave.functions.plan import compute_once
 from moodweave.functions.text import utf8_text
 from moodweave.schemas import POST_SCHEMA
 
@@ -20,8 +21,8 @@ def parse_envelope(value: Column) -> Column:
 
 
 def with_payload(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add the decoded ``payload`` struct next to the message columns."""
-    return messages.withColumn("payload", parse_envelope(F.col(value_col)).getField("payload"))
+    """Add the decoded ``payload`` struct next to the message columns, parsed once per row."""
+    return compute_once(messages, payload=parse_envelope(F.col(value_col)).getField("payload"))
 
 
 def decode_posts(messages: DataFrame, value_col: str = "value") -> DataFrame:
