@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark import keyword_only
 from pyspark.ml import Pipeline, Transformer
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, SQLTransformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -36,24 +36,26 @@ def name_stage(prediction_col: str = "prediction") -> SQLTransformer:
         f"SELECT *, element_at(array({names}), CAST({prediction_col} AS INT) + 1) AS {PREDICTED} FROM __THIS__"))
 
 
-def classifier(features_col: str = "features", label_col: str = "label", max_iter: int = 100,
+def classifier(features_col: str = "features", label_col: str = "label", max_iter: int = 60,
                reg_param: float = 0.001) -> LogisticRegression:
     return LogisticRegression(featuresCol=features_col, labelCol=label_col, family="multinomial",
                               maxIter=max_iter, regParam=reg_param, elasticNetParam=0.0, standardization=True)
 
 
 def sentence_pipeline(sentence_col: str = "sentence", num_features: int = 1 << 18,
-                      reg_param: float = 0.001) -> Pipeline:
-    """Whole-sentence model: uncased terms -> hashed TF -> IDF -> classifier -> name.
+                      smoothing: float = 1.0) -> Pipeline:
+    """Whole-sentence model: uncased terms -> hashed TF -> IDF -> naive Bayes -> name.
 
     IDF is an estimator, so its document frequencies are fitted on the
-    training side only.
+    training side only. Multinomial naive Bayes trains in one aggregation
+    pass, however wide the hashed feature space, where an iterative solver
+    would ship the full coefficient matrix once per iteration.
     """
     return Pipeline(stages=[
         SQLTransformer(statement=SENTENCE_TERMS_SQL.format(col=sentence_col)),
         HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features"),
-        classifier(reg_param=reg_param),
+        NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=smoothing),
         name_stage(),
     ])
 
