@@ -301,3 +301,118 @@ def watermark_late_rows(spark: SparkSession, root: str) -> DataFrame:
     """Posts a 2-second creation-time watermark drops when read in arrival order."""
     shared_dir(spark)
     return G.watermark_late_rows(_decoded(Tables(spark, root)))
+
+
+# Reference SQL (DuckDB), used by the tests to check the jobs above ------------------
+
+# Decoded posts: a field counts only when the envelope and payload are JSON
+# objects; a 64-bit Id must be a JSON integer.
+DECODED_POSTS_SQL = r"""
+    SELECT msg_partition, msg_offset, msg_time, p,
+           CASE WHEN json_type(p, '$.Id') IN ('BIGINT', 'UBIGINT')
+                THEN TRY_CAST(json_extract_string(p, '$.Id') AS BIGINT) END AS Id,
+           CASE WHEN json_type(p, '$.CreatedAt') IN ('BIGINT', 'UBIGINT')
+                THEN TRY_CAST(json_extract_string(p, '$.CreatedAt') AS BIGINT) END AS CreatedAt,
+           json_extract_string(p, '$.Text') AS Text,
+           CASE WHEN json_type(p, '$.User') = 'OBJECT' THEN json_extract_string(p, '$.User.Location') END AS Location
+    FROM (SELECT msg_partition, msg_offset, msg_time,
+                 CASE WHEN json_valid(s) AND json_type(s) = 'OBJECT' AND json_type(s, '$.payload') = 'OBJECT'
+                      THEN json_extract(s, '$.payload') END AS p
+          FROM (SELECT msg_partition, msg_offset, msg_time, try(decode(value)) AS s FROM post_messages))"""
+
+# Language by stop-word hits per language; ties go to the first code, no hits give und.
+LANGUAGE_SQL = r"""
+    SELECT d.msg_partition, d.msg_offset, coalesce(b.lang, 'und') AS language, coalesce(b.n, 0) AS hits
+    FROM ({decoded}) d
+    LEFT JOIN (
+        SELECT msg_partition, msg_offset, lang, n FROM (
+            SELECT msg_partition, msg_offset, lang, n,
+                   row_number() OVER (PARTITION BY msg_partition, msg_offset ORDER BY n DESC, lang) AS rn
+            FROM (SELECT t.msg_partition, t.msg_offset, s.lang, count(*) AS n
+                  FROM (SELECT msg_partition, msg_offset,
+                               unnest(list_transform(regexp_extract_all(Text, '\p{{L}}+'), lambda x: lower(x))) AS w
+                        FROM ({decoded}) WHERE Text IS NOT NULL) t
+                  JOIN lang_stopwords s ON s.word = t.w
+                  GROUP BY ALL))
+        WHERE rn = 1) b
+    ON d.msg_partition = b.msg_partition AND d.msg_offset = b.msg_offset""".format(decoded=DECODED_POSTS_SQL)
+
+CLEAN_SQL = r"""regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+    regexp_replace({col}, '[\r\n]', '.', 'g'), 'http[^ \t\n\v\f\r]+', '', 'g'), '#', '', 'g'),
+    '@[A-Za-z0-9_]+', '', 'g'), 'RT', '', 'g'), 'www[^ \t\n\v\f\r]+', '', 'g'), ':', '', 'g')"""
+
+PREPARE_POSTS_SQL = r"""
+SELECT CAST(d.Id AS VARCHAR) AS key, CAST(d.CreatedAt AS VARCHAR) AS CreatedAt, d.Location,
+       {clean} AS value
+FROM ({decoded}) d JOIN ({language}) l USING (msg_partition, msg_offset)
+WHERE d.Text IS NOT NULL AND l.language = 'en'""".format(
+    clean=CLEAN_SQL.format(col="d.Text"), decoded=DECODED_POSTS_SQL, language=LANGUAGE_SQL)
+
+VOTED_POSTS_SQL = r"""
+    WITH posts AS ({prepare}),
+    emoticon AS (SELECT * FROM posts WHERE regexp_matches(value, '[\x{{1F600}}-\x{{1F64F}}]')),
+    coded AS (SELECT key, CreatedAt, Location, value,
+                     unnest(list_distinct(list_transform(
+                         regexp_extract_all(value, '[\x{{1F300}}-\x{{1F64F}}\x{{1F900}}-\x{{1F9FF}}]'),
+                         lambda e: 'U+' || to_hex(unicode(e))))) AS codepoint
+              FROM emoticon),
+    joined AS (SELECT c.key, c.CreatedAt, c.Location, c.value, x.emotion
+               FROM coded c JOIN emoji_lexicon x ON x.codepoint = c.codepoint
+               WHERE x.emotion IS NOT NULL),
+    per_emotion AS (SELECT key, CreatedAt, Location, value, emotion, count(*) AS c FROM joined GROUP BY ALL),
+    ranked AS (SELECT *, sum(c) OVER g AS n, count(*) OVER g AS nd,
+                      row_number() OVER (g ORDER BY c DESC, emotion) AS rn
+               FROM per_emotion WINDOW g AS (PARTITION BY key, CreatedAt, Location, value))
+    SELECT key, CreatedAt, Location, value,
+           CASE WHEN n = 1 OR nd < n THEN emotion ELSE 'invalid' END AS label
+    FROM ranked WHERE rn = 1""".format(prepare=PREPARE_POSTS_SQL)
+
+LABEL_POSTS_SQL = r"""
+SELECT CreatedAt, key AS Id, regexp_replace(value, '[^ ''a-zA-Z0-9,.?!]', ' ', 'g') AS sentence,
+       label AS emotion, Location
+FROM ({voted}) WHERE label <> 'invalid'""".format(voted=VOTED_POSTS_SQL)
+
+EMOTION_COUNTS_SQL = f"SELECT emotion, count(*) AS posts FROM ({LABEL_POSTS_SQL}) GROUP BY emotion"
+
+EMOTION_BY_LOCATION_SQL = f"SELECT Location, emotion, count(*) AS posts FROM ({LABEL_POSTS_SQL}) GROUP BY ALL"
+
+PLURALITY_VOTE_SQL = VOTED_POSTS_SQL
+
+DETECT_LANGUAGE_SQL = LANGUAGE_SQL
+
+LANGUAGE_MIX_SQL = f"""
+SELECT language, count(*) AS posts, count(*) / (SELECT count(*) FROM post_messages) AS share
+FROM ({LANGUAGE_SQL}) GROUP BY language"""
+
+CLEAN_TEXT_SQL = """
+SELECT msg_partition, msg_offset, {clean} AS value FROM ({decoded}) WHERE Text IS NOT NULL""".format(
+    clean=CLEAN_SQL.format(col="Text"), decoded=DECODED_POSTS_SQL)
+
+READ_LEXICON_SQL = "SELECT codepoint, emotion FROM emoji_lexicon WHERE codepoint IS NOT NULL AND emotion IS NOT NULL"
+
+DELIVERY_LAG_SQL = f"""
+SELECT date_trunc('hour', msg_time) AS hour, count(*) AS n,
+       count(*) FILTER (WHERE lag_ms > 60000) AS late_1min, max(lag_ms) AS max_lag_ms, avg(lag_ms) AS mean_lag_ms
+FROM (SELECT msg_time, floor(epoch_us(msg_time) / 1000)::BIGINT - CreatedAt AS lag_ms
+      FROM ({DECODED_POSTS_SQL}) WHERE CreatedAt IS NOT NULL)
+GROUP BY 1"""
+
+DUPLICATE_DELIVERIES_SQL = f"""
+SELECT d.Id, count(*) AS deliveries, min(d.msg_time) AS first_time, max(d.msg_time) AS last_time,
+       count(DISTINCT m.value) AS distinct_values
+FROM ({DECODED_POSTS_SQL}) d JOIN post_messages m USING (msg_partition, msg_offset)
+WHERE d.Id IS NOT NULL GROUP BY d.Id HAVING count(*) >= 2"""
+
+REFERENCE_SQL = {
+    "read_lexicon": READ_LEXICON_SQL,
+    "clean_text": CLEAN_TEXT_SQL,
+    "detect_language": DETECT_LANGUAGE_SQL,
+    "language_mix": LANGUAGE_MIX_SQL,
+    "prepare_posts": PREPARE_POSTS_SQL,
+    "plurality_vote": PLURALITY_VOTE_SQL,
+    "label_posts": LABEL_POSTS_SQL,
+    "emotion_counts": EMOTION_COUNTS_SQL,
+    "emotion_by_location": EMOTION_BY_LOCATION_SQL,
+    "delivery_lag": DELIVERY_LAG_SQL,
+    "duplicate_deliveries": DUPLICATE_DELIVERIES_SQL,
+}
