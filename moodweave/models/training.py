@@ -45,8 +45,10 @@ def fit_with_holdout(pipeline: Pipeline, rows: DataFrame, fraction: float,
     sided = assign_sides(rows, fraction)
     train = sided.where(F.col("side") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = pipeline.fit(train)
         report.train_rows = train.count()
+        if report.train_rows == 0:
+            raise ValueError("no training rows left after the validation hold-out")
+        model = pipeline.fit(train)
     finally:
         train.unpersist()
     for stage in model.stages:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,7 +103,7 @@ def fit_word_vectors(spark: SparkSession, root: str, dim: int = 32) -> DataFrame
     from pyspark.ml.feature import SQLTransformer
     tokens = SQLTransformer(statement=terms).transform(rows)
     w2v = Word2Vec(vectorSize=dim, minCount=2, inputCol="terms", outputCol="w2v", seed=11, maxIter=2)
-    return w2v.fit(tokens).getVectors().select("word", F.col("vector").cast("array<double>").alias("vector"))
+    return w2v.fit(tokens).getVectors().select("word", vector_to_array(F.col("vector")).alias("vector"))
 
 
 def _trained_sentence_model(spark: SparkSession, t: Tables) -> tuple[PipelineModel, str]:
@@ -176,11 +177,8 @@ def label_train_evaluate(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "label_train_evaluate")
     labelled = L.encode_labelled_json(L.label_posts(t.messages, t.lexicon, t.language_words))
     archive = f"{work}/archive"
-    AR.write_json_lines(labelled.select(F.col("value").alias("value")), archive + "_staging")
-    lines = spark.read.text(archive + "_staging").select(F.input_file_name().alias("object_key"),
-                                                         F.monotonically_increasing_id().cast("int").alias("line_no"),
-                                                         F.col("value").alias("record"))
-    corpus = AR.read_label_archive(lines)
+    AR.write_json_lines(labelled.select("value"), archive)
+    corpus = AR.read_label_archive(AR.read_archive_files(spark, archive))
     n_train = corpus.count()
     rows = corpus.select(F.col("Id").alias("line_id"), "sentence",
                          label_id(F.col("emotion")).alias("label")).where(F.col("label").isNotNull())
