@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodweave.functions.labels import is_valid_label, is_valid_sentence
 from moodweave.models import features as FT
 from moodweave.operators import corpus as C
 from moodweave.operators import metrics as MX
@@ -52,14 +53,8 @@ def token_frequency(spark: SparkSession, root: str) -> DataFrame:
 def majority_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Most frequent valid label per split and its share."""
     corpus = Tables(spark, root).corpus
-    splits = [r.split for r in corpus.select("split").distinct().collect()]
-    valid = None
-    for s in splits:
-        part = S.read_corpus(corpus, s).where("valid").withColumn("split", F.lit(s))
-        valid = part if valid is None else valid.unionByName(part)
-    if valid is None:
-        return corpus.sparkSession.createDataFrame([], "split string, label string, rows bigint, n_rows bigint, share double")
-    return C.majority_baseline(valid)
+    valid = corpus.where(is_valid_sentence(F.col("sentence")) & is_valid_label(F.col("emotion")))
+    return C.majority_baseline(valid.select("split", "emotion"))
 
 
 def encode_labels(spark: SparkSession, root: str) -> DataFrame:
