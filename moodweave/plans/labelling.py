@@ -391,14 +391,15 @@ SELECT msg_partition, msg_offset, {clean} AS value FROM ({decoded}) WHERE Text I
 READ_LEXICON_SQL = "SELECT codepoint, emotion FROM emoji_lexicon WHERE codepoint IS NOT NULL AND emotion IS NOT NULL"
 
 DELIVERY_LAG_SQL = f"""
-SELECT date_trunc('hour', msg_time) AS hour, count(*) AS n,
+SELECT date_trunc('hour', timezone('UTC', msg_time)) AS hour, count(*) AS n,
        count(*) FILTER (WHERE lag_ms > 60000) AS late_1min, max(lag_ms) AS max_lag_ms, avg(lag_ms) AS mean_lag_ms
 FROM (SELECT msg_time, floor(epoch_us(msg_time) / 1000)::BIGINT - CreatedAt AS lag_ms
       FROM ({DECODED_POSTS_SQL}) WHERE CreatedAt IS NOT NULL)
 GROUP BY 1"""
 
 DUPLICATE_DELIVERIES_SQL = f"""
-SELECT d.Id, count(*) AS deliveries, min(d.msg_time) AS first_time, max(d.msg_time) AS last_time,
+SELECT d.Id, count(*) AS deliveries, timezone('UTC', min(d.msg_time)) AS first_time,
+       timezone('UTC', max(d.msg_time)) AS last_time,
        count(DISTINCT m.value) AS distinct_values
 FROM ({DECODED_POSTS_SQL}) d JOIN post_messages m USING (msg_partition, msg_offset)
 WHERE d.Id IS NOT NULL GROUP BY d.Id HAVING count(*) >= 2"""
