@@ -404,7 +404,34 @@ SELECT d.Id, count(*) AS deliveries, timezone('UTC', min(d.msg_time)) AS first_t
 FROM ({DECODED_POSTS_SQL}) d JOIN post_messages m USING (msg_partition, msg_offset)
 WHERE d.Id IS NOT NULL GROUP BY d.Id HAVING count(*) >= 2"""
 
+EMOTION_BY_HOUR_SQL = f"""
+SELECT date_trunc('hour', make_timestamp(TRY_CAST(CreatedAt AS BIGINT) * 1000)) AS hour, emotion, count(*) AS posts
+FROM ({LABEL_POSTS_SQL}) GROUP BY ALL"""
+
+FILTER_HAS_EMOTICON_SQL = fr"""
+SELECT key, CreatedAt, Location, value FROM ({PREPARE_POSTS_SQL})
+WHERE regexp_matches(value, '[\x{{1F600}}-\x{{1F64F}}]')"""
+
+LEXICON_CONFLICTS_SQL = """
+SELECT codepoint, count(*) AS n_rows, list_sort(list_distinct(list(emotion))) AS emotions,
+       len(list_distinct(list(emotion))) > 1 AS conflicting
+FROM emoji_lexicon WHERE codepoint IS NOT NULL GROUP BY codepoint HAVING count(*) > 1"""
+
+EMOJI_FREQUENCY_SQL = fr"""
+WITH codes AS (
+  SELECT unnest(list_distinct(list_transform(
+           regexp_extract_all(value, '[\x{{1F300}}-\x{{1F64F}}\x{{1F900}}-\x{{1F9FF}}]'),
+           lambda e: 'U+' || to_hex(unicode(e))))) AS codepoint
+  FROM ({FILTER_HAS_EMOTICON_SQL}))
+SELECT codepoint, count(*) AS posts,
+       codepoint IN (SELECT codepoint FROM emoji_lexicon WHERE codepoint IS NOT NULL) AS in_lexicon
+FROM codes GROUP BY codepoint"""
+
 REFERENCE_SQL = {
+    "emotion_by_hour": EMOTION_BY_HOUR_SQL,
+    "filter_has_emoticon": FILTER_HAS_EMOTICON_SQL,
+    "lexicon_conflicts": LEXICON_CONFLICTS_SQL,
+    "emoji_frequency": EMOJI_FREQUENCY_SQL,
     "read_lexicon": READ_LEXICON_SQL,
     "clean_text": CLEAN_TEXT_SQL,
     "detect_language": DETECT_LANGUAGE_SQL,
