@@ -427,7 +427,33 @@ SELECT codepoint, count(*) AS posts,
        codepoint IN (SELECT codepoint FROM emoji_lexicon WHERE codepoint IS NOT NULL) AS in_lexicon
 FROM codes GROUP BY codepoint"""
 
+VOTE_OUTCOMES_SQL = fr"""
+WITH e AS ({FILTER_HAS_EMOTICON_SQL}),
+coded AS (
+  SELECT key, CreatedAt, Location, value,
+         unnest(list_distinct(list_transform(
+           regexp_extract_all(value, '[\x{{1F300}}-\x{{1F64F}}\x{{1F900}}-\x{{1F9FF}}]'),
+           lambda x: 'U+' || to_hex(unicode(x))))) AS codepoint
+  FROM e),
+per AS (
+  SELECT c.key, c.CreatedAt, c.Location, c.value, x.emotion, count(*) AS c
+  FROM coded c JOIN emoji_lexicon x ON x.codepoint = c.codepoint
+  WHERE x.emotion IS NOT NULL GROUP BY ALL),
+stats AS (
+  SELECT g.key, g.CreatedAt, g.Location, g.value,
+         coalesce(sum(p.c), 0) AS n, count(p.emotion) AS nd, coalesce(max(p.c), 0) AS mx,
+         list(p.c) AS counts
+  FROM (SELECT DISTINCT key, CreatedAt, Location, value FROM e) g
+  LEFT JOIN per p ON g.key IS NOT DISTINCT FROM p.key AND g.CreatedAt IS NOT DISTINCT FROM p.CreatedAt
+       AND g.Location IS NOT DISTINCT FROM p.Location AND g.value IS NOT DISTINCT FROM p.value
+  GROUP BY ALL)
+SELECT CASE WHEN n = 0 THEN 'no_vote' WHEN n = 1 THEN 'single' WHEN nd = n THEN 'invalid'
+            WHEN len(list_filter(counts, lambda c: c = mx)) = 1 THEN 'plurality' ELSE 'tie' END AS outcome,
+       count(*) AS groups
+FROM stats GROUP BY 1"""
+
 REFERENCE_SQL = {
+    "vote_outcomes": VOTE_OUTCOMES_SQL,
     "emotion_by_hour": EMOTION_BY_HOUR_SQL,
     "filter_has_emoticon": FILTER_HAS_EMOTICON_SQL,
     "lexicon_conflicts": LEXICON_CONFLICTS_SQL,
