@@ -1,4 +1,4 @@
-"""Model training, persistence, evaluation and the label-id contract."""
+"""Model training, persistence, evaluation and the label-id mapping."""
 
 import pytest
 from pyspark.sql import functions as F
