@@ -24,7 +24,8 @@ WINDOW = 35
 # Every difference modulo 21 is a difference of two of these.
 PERIOD, COVER = 21, (0, 1, 4, 14, 16)
 _ON_COVER = np.isin(np.arange(PERIOD), COVER)
-_ROWS = "key bigint, text_id bigint, places array<int>, repeated boolean"
+# One place, or several that are known to be repeated.
+_ROWS = "key bigint, text_id bigint, place int, places array<int>"
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -32,9 +33,9 @@ def _sightings(choose: Callable[[dict, int, np.ndarray], tuple[np.ndarray, np.nd
     """Turn batches of texts into rows that tell which hashes occur where.
 
     ``choose`` gives the places and hashes of one text. Within a batch, equal texts and equal
-    hashes are combined: each hash is sent once under its own key, and places
-    already known to be repeated go together under a key of their own, so that
-    a passage in a great many documents makes no large group.
+    hashes are combined: each hash is sent once under its own key, with its place if
+    it is the only one. Places already known to be repeated go together in one row per text under a key of
+    their own, so that a passage in a great many documents makes no large group.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,20 +62,21 @@ def _combined(ids: np.ndarray, copies: np.ndarray, owners: np.ndarray, places: n
     new = np.ones(len(hashes) + 1, bool)
     new[1:-1] = hashes[1:] != hashes[:-1]
     many = ~(new[:-1] & new[1:]) | (copies[owners] > 1)
-    own = new[:-1]
-    yield _rows(hashes[own], ids[owners[own]], places[own], np.arange(own.sum() + 1), many[own])
-    rest = np.flatnonzero(~own)
+    own, lone = new[:-1], new[:-1] & ~many
+    yield _rows(hashes[own], ids[owners[own]], np.where(lone, places, -1)[own])
+    rest = np.flatnonzero(~lone)
     rest = rest[np.argsort(owners[rest], kind="stable")]
     cuts = np.flatnonzero(np.diff(owners[rest], prepend=-1, append=-1)) if len(rest) else np.zeros(1, np.int64)
     texts = ids[owners[rest[cuts[:-1]]]]
-    yield _rows(mix(texts.astype(np.uint64) + np.uint64(1)), texts, places[rest], cuts, np.ones(len(texts), bool))
+    lists = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(places[rest]))
+    yield _rows(mix(texts.astype(np.uint64) + np.uint64(1)), texts, np.full(len(texts), -1, np.int32), lists)
 
 
-def _rows(keys, ids, places, cuts, repeated) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(keys.view(np.int64)), pa.array(ids), pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)),
-                                                                                pa.array(places)), pa.array(repeated)],
-        ["key", "text_id", "places", "repeated"])
+def _rows(keys: np.ndarray, texts: np.ndarray, places: np.ndarray, lists: pa.Array | None = None) -> pa.RecordBatch:
+    if lists is None:
+        lists = pa.nulls(len(keys), pa.list_(pa.int32()))
+    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(texts), pa.array(places), lists],
+                                      ["key", "text_id", "place", "places"])
 
 
 def _anchors(window: int):
@@ -104,8 +106,9 @@ def _windows(window: int):
 def _repeated_places(rows: DataFrame) -> DataFrame:
     """For each text, the places whose hash occurs more than once."""
     occurrences = F.count("*").over(Window.partitionBy("key"))
-    return (rows.withColumn("n", occurrences).where("repeated or n > 1")
-            .groupBy("text_id").agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("places")))
+    found = F.coalesce("places", F.array("place"))
+    return (rows.withColumn("n", occurrences).where("places is not null or (n > 1 and place >= 0)")
+            .groupBy("text_id").agg(F.array_distinct(F.flatten(F.collect_set(found))).alias("places")))
 
 
 def _strip(window: int):
