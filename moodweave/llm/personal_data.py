@@ -178,7 +178,7 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier, id_col: str
                        text_col: str = "text") -> DataFrame:
     """One row per input row: the id and ``spans``; none for null and empty texts. Other columns are ignored."""
     spans = F.array(F.struct(personal_spans(F.col(text_col), classifier).alias("spans")))
-    return docs.select(F.col(id_col).alias("id"), F.inline(spans)).toDF(id_col, "spans")
+    return docs.select(F.col(id_col).alias("id"), F.inline_outer(spans)).toDF(id_col, "spans")
 
 
 def masked(text: Column, spans: Column) -> Column:

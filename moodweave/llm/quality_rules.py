@@ -80,19 +80,22 @@ def text_statistics(text: Column) -> Column:
 def with_statistics(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One row per input row: ``id`` and the statistics of its text."""
     stats = docs.select(F.col(id_col).alias("id"), F.array(text_statistics(F.col(text_col))).alias("s"))
-    return stats.select("id", F.inline("s")).select("id", "w.*", "l.*", "n_symbols", "n_upper")
+    return stats.select("id", F.inline_outer("s")).select("id", "w.*", "l.*", "n_symbols", "n_upper")
 
 
-def learn_rules(rows: list[dict[str, float]], labels: list[bool], min_purity: float = 0.95, min_rows: int = 5,
+def learn_rules(rows: list[dict[str, float]], labels: list[bool], min_purity: float = 0.95,
                 max_rules: int = 12) -> list[Rule]:
-    """Learn an ordered list of rules that single out the rows labelled True."""
+    """Learn an ordered list of rules that single out the rows labelled True.
+
+    A rule's purity is counted as if it covered one more row of each kind, so a few lucky rows make no rule.
+    """
     sides = [[(row, label) for i, (row, label) in enumerate(zip(rows, labels)) if (i % 3 == 2) == aside]
              for aside in (False, True)]
     learned: list[Rule] = []
     while len(learned) < max_rules:
         rule = _prune(_grow(sides[0]), sides[1])
         found = [label for side in sides for row, label in side if rule and all(c.holds(row) for c in rule)]
-        if len(found) < min_rows or sum(found) < min_purity * len(found):
+        if sum(found) + 1 < min_purity * (len(found) + 2):
             break
         learned.append(rule)
         sides = [[(row, label) for row, label in side if not all(c.holds(row) for c in rule)] for side in sides]
