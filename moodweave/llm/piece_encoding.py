@@ -9,8 +9,12 @@ longest piece's length can still be extended; once the chains of all of them mee
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
+from itertools import compress
+from operator import not_
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -49,9 +53,13 @@ class PieceCodec:
         self.halves: dict[str, tuple[str, str]] = {}
         self.fits: dict[tuple[str, str], bool] = {}
         self.memo: dict[str, bytes] = {}
+        self.automaton = ahocorasick.Automaton()
         for text in order:
             if len(text) > 1:
                 self._split(text)
+            if text in self.halves:
+                self.automaton.add_word(text, text)
+        self.automaton.make_automaton()
 
     def _split(self, text: str) -> None:
         """Remember the last merge that makes the piece, if merging its characters makes it at all."""
@@ -90,30 +98,28 @@ class PieceCodec:
     def search(self, text: str) -> list[int]:
         """Ids of a text without the leading space that the model expects."""
         ids: list[int] = []
-        halves, fits, longest = self.halves, self.fits, self.longest
+        fits, full = self.fits, COMMIT_EVERY + self.longest
+        # last[i] is the piece that ends i characters after base in the encoding of the text up to there.
         base, last = 0, [""]
-        for end in range(1, len(text) + 1):
-            chosen = text[end - 1]
-            for start in range(max(0, end - longest), end - 1):
-                piece = text[start:end]
-                if piece in halves:
-                    before = last[start - base]
-                    if not before:
-                        chosen = piece
-                        break
-                    fit = fits.get((before, piece))
-                    if fit is None:
-                        fit = fits[before, piece] = self._fit(before, piece)
-                    if fit:
-                        chosen = piece
-                        break
-            last.append(chosen)
-            if end - base >= COMMIT_EVERY + longest:
-                final = self._meeting_point(last)
-                if final:
-                    ids += self._chain(last, final)
-                    base += final
-                    last = last[final:]
+        for stop, piece in self.automaton.iter(text):
+            end = stop + 1 - base
+            while len(last) < end:
+                last.append(text[base + len(last) - 1])
+            if len(last) > end:
+                continue
+            before = last[end - len(piece)]
+            if before:
+                fit = fits.get((before, piece))
+                if fit is None:
+                    fit = fits[before, piece] = self._fit(before, piece)
+                if not fit:
+                    continue
+            last.append(piece)
+            if end >= full and (final := self._meeting_point(last)):
+                ids += self._chain(last, final)
+                base += final
+                last = last[final:]
+        last += text[base + len(last) - 1:]
         if len(fits) > 4 * MEMO_UNITS:
             fits.clear()
         return ids + self._chain(last, len(last) - 1)
@@ -144,10 +150,11 @@ class PieceCodec:
         uneven = "  " in text or text[0] == " " or text[-1] == " "
         units = [unit[1:] for unit in _UNIT.findall(" " + text)] if uneven else text.split(" ")
         found = list(map(memo.get, units))
-        if None in found:
-            for unit in {unit for unit, ids in zip(units, found) if ids is None}:
-                memo[unit] = np.array(self.search(" " + unit), np.int32).tobytes()
-            found = map(memo.__getitem__, units)
+        for i in list(compress(range(len(units)), map(not_, found))):
+            unit = units[i]
+            if unit not in memo:
+                memo[unit] = array("i", self.search(" " + unit)).tobytes()
+            found[i] = memo[unit]
         return b"".join(found)
 
     def decode(self, ids: list[int] | np.ndarray) -> str:
