@@ -14,6 +14,8 @@ import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,6 @@ CHUNK_IDS = 1 << 20
 MEMO_UNITS = 1_000_000
 _HEADER = struct.Struct("<QII")
 _CUT = re.compile(r" (?=\S)")
-_UNEVEN = re.compile(r" (?:\s|$)")
 
 
 def pack_ids(ids: np.ndarray, block: int = BLOCK_IDS) -> bytes:
@@ -80,8 +81,8 @@ class TextTokenizer:
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of words that follow a space."""
         plain = [word for word in words if len(word.split()) == 1 and not word[-1].isspace()]
-        for at in range(0, len(plain), 2000):
-            part = plain[at:at + 2000]
+        for at in range(0, len(plain), 500):
+            part = plain[at:at + 500]
             joined = " " + " ".join(part)
             ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
             cuts = [*(4 * np.flatnonzero(self.starts[ids])).tolist(), 4 * len(ids)]
@@ -95,24 +96,27 @@ class TextTokenizer:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.memo) > MEMO_UNITS:
             self.memo.clear()
-        units, known, unknown = [], [], set()
+        units, unknown = [], set()
         for text in texts:
-            words = _CUT.split(text) if _UNEVEN.search(text) else text.split(" ")
-            found = list(map(self.memo.get, words[1:]))
-            if None in found:
-                unknown.update(word for word, ids in zip(words[1:], found) if ids is None)
-            units.append(words)
-            known.append(found)
+            first, *words = text.split(" ")
+            found = list(map(self.memo.get, words))
+            missing = list(compress(range(len(words)), map(not_, found)))
+            if any(not words[i] or words[i][0].isspace() for i in missing):
+                first, *words = _CUT.split(text)
+                found, missing = [None] * len(words), range(len(words))
+            unknown.update(words[i] for i in missing)
+            units.append((text, first, words, found, missing))
+        unknown.difference_update(self.memo)
         if unknown:
             self._learn(unknown)
         encoded = []
-        for text, words, found in zip(texts, units, known):
+        for text, first, words, found, missing in units:
             if any(token in text for token in self.special):
                 encoded.append(self._whole(text))
                 continue
-            if None in found:
-                found = map(self.memo.__getitem__, words[1:])
-            encoded.append(b"".join([self._whole(words[0]), *found]))
+            for i in missing:
+                found[i] = self.memo[words[i]]
+            encoded.append(b"".join([self._whole(first), *found]))
         return encoded
 
 
@@ -127,7 +131,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_col: s
 
     The result is a table of chunks, written by Spark to any storage: ``shard``
     and ``start`` place a chunk, ``ids`` and ``lengths`` list its documents and ``chunk`` holds the
-    packed ids. Null texts are empty; null ids come first; rows of equal id are ordered by their texts. Other columns are
+    packed ids. Null texts are empty; null ids come first; rows of equal id are ordered by a hash of their texts. Other columns are
     ignored.
     """
     schema = pa.schema([("shard", pa.int32()), ("start", pa.int64()), ("docs", pa.list_(pa.int64())),
@@ -155,7 +159,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_col: s
         if names:
             yield chunk()
 
-    ordered = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).orderBy("id", "text")
+    ordered = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    ordered = ordered.orderBy("id", F.xxhash64("text"))
     (ordered.mapInArrow(pack, "shard int, start bigint, docs array<bigint>, lengths array<bigint>, chunk binary")
      .write.option("compression", "none").parquet(path))
 
