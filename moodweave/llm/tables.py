@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,12 +22,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def strings(texts: pa.Array) -> list[str]:
-    """Texts of an Arrow column as Python strings: null is empty, and bytes that aren't UTF-8 are replaced."""
-    try:
-        return [text or "" for text in texts.to_pylist()]
-    except UnicodeDecodeError:
-        return [(text or b"").decode("utf-8", "replace") for text in texts.cast(pa.binary()).to_pylist()]
+def strings(texts: pa.Array) -> Iterator[str]:
+    """Texts of an Arrow column as Python strings: null is empty, and bytes that aren't UTF-8 are replaced.
+
+    Few of them exist at a time, so that a batch of long texts isn't held twice.
+    """
+    for at in range(0, len(texts), 64):
+        part = texts[at:at + 64]
+        try:
+            yield from (text or "" for text in part.to_pylist())
+        except UnicodeDecodeError:
+            yield from ((text or b"").decode("utf-8", "replace") for text in part.cast(pa.binary()).to_pylist())
 
 
 def unused_name(df: DataFrame, name: str) -> str:

@@ -149,7 +149,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_col: s
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                for name, ids in zip(part.column(0).to_pylist(), tokenizer.encode(strings(part.column(1)))):
+                for name, ids in zip(part.column(0).to_pylist(), tokenizer.encode(list(strings(part.column(1))))):
                     names.append(name)
                     found.append(ids + end)
                     size += len(ids) // 4 + 1
