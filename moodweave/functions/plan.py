@@ -14,7 +14,8 @@ def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     struct or a language score would be recomputed for every reference. The
     columns are produced here by a one-row ``inline`` generator instead: a
     filter on generated columns cannot move below the generator, so each
-    expression runs once per row.
+    expression runs once per row. The outer form matters: for the plain one Catalyst
+    infers a filter on the array, which would compute all of it a second time.
     """
     structs = F.struct(*[expr.alias(name) for name, expr in columns.items()])
-    return df.select("*", F.inline(F.array(structs)))
+    return df.select("*", F.inline_outer(F.array(structs)))
