@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodweave.llm import personal_data, secrets
+from moodweave.llm import credentials, personal_data
 from moodweave.llm.decontamination import find_benchmark_passages
 from moodweave.llm.language_id import identify_language, train_language_model
 from moodweave.llm.near_duplicates import near_duplicates
@@ -80,8 +80,8 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Count and locate credentials in each document."""
-    return secrets.scan_secrets(read_documents(spark, root)).select("doc_id", *_span_digests(F.col("spans"),
-                                                                                             secrets.KINDS[:3]))
+    return credentials.scan_secrets(read_documents(spark, root)).select("doc_id", *_span_digests(F.col("spans"),
+                                                                                             credentials.KINDS[:3]))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

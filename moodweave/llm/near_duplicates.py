@@ -11,6 +11,7 @@ to find in it. Candidate pairs are confirmed on their full shingle sets.
 from __future__ import annotations
 
 import math
+import operator
 from functools import reduce
 
 import numpy as np
@@ -22,14 +23,16 @@ from moodweave.llm.components import connected_components
 from moodweave.llm.tables import materialize
 from moodweave.llm.word_hashes import hash_windows, hash_words, text_blocks
 
-COORDINATES = 128
+# Minwise tokens per text: all of them enter the sketch, the first ones are branched by.
+SKETCHED, COORDINATES = 512, 64
 NODE_LIMIT = 64
+BROADCAST_IDS = 1_000_000
 SETTLE_EVERY = 4
-MAX_DEPTH = 12
+MAX_DEPTH = 8
 _random = np.random.RandomState(7)
-_FACTOR = (_random.randint(1, 2 ** 31 - 1, COORDINATES) * 2 + 1).astype(np.uint32)[:, None]
-_OFFSET = _random.randint(1, 2 ** 31 - 1, COORDINATES).astype(np.uint32)[:, None]
-_SKETCH = ["s0", "s1", "s2", "s3"]
+_FACTOR = (_random.randint(1, 2 ** 31 - 1, SKETCHED) * 2 + 1).astype(np.uint32)[:, None]
+_OFFSET = _random.randint(1, 2 ** 31 - 1, SKETCHED).astype(np.uint32)[:, None]
+_SKETCH = [f"s{i}" for i in range(SKETCHED // 32)]
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -51,21 +54,21 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def _signatures(width: int):
-    @F.arrow_udf("struct<n_shingles:bigint,s0:bigint,s1:bigint,s2:bigint,s3:bigint,tokens:binary>")
+    @F.arrow_udf(f"struct<n_shingles:bigint,{''.join(f'{name}:bigint,' for name in _SKETCH)}tokens:binary>")
     def sign(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, width)
-        tokens = np.zeros((len(sets), COORDINATES), np.uint16)
+        tokens = np.zeros((len(sets), SKETCHED), np.uint16)
         for i, shingles in enumerate(sets):
-            lowest = np.full(COORDINATES, 2 ** 32 - 1, np.uint32)
-            for at in range(0, len(shingles), 4096):
-                part = (shingles[at:at + 4096] >> np.uint64(32)).astype(np.uint32)
+            lowest = np.full(SKETCHED, 2 ** 32 - 1, np.uint32)
+            for at in range(0, len(shingles), 128):
+                part = (shingles[at:at + 128] >> np.uint64(32)).astype(np.uint32)
                 np.minimum(lowest, (part * _FACTOR + _OFFSET).min(axis=1), out=lowest)
             tokens[i] = lowest * np.uint32(0x9E3779B1) >> np.uint32(16)
         bits = np.packbits(np.concatenate([tokens & 1, tokens >> 1 & 1], axis=1).astype(bool), axis=1)
         sketch = bits.view(np.int64)
         return pa.StructArray.from_arrays(
-            [pa.array([len(s) for s in sets], pa.int64()), *(pa.array(sketch[:, i]) for i in range(4)),
-             pa.array([row.tobytes() for row in tokens], pa.binary())],
+            [pa.array([len(s) for s in sets], pa.int64()), *(pa.array(sketch[:, i]) for i in range(len(_SKETCH))),
+             pa.array([row[:COORDINATES].tobytes() for row in tokens], pa.binary())],
             ["n_shingles", *_SKETCH, "tokens"])
     return sign
 
@@ -87,16 +90,27 @@ def _overlap(width: int):
 def _alike(percent: int) -> Column:
     """Whether two rows ``a`` and ``b`` can be similar, by set size and by their sketches.
 
-    The sketch holds two bits of each minwise token. The bound lies 4.5 standard
-    deviations below what a pair at the threshold agrees on, so that about three such
-    pairs in a million are missed, and pairs above it more rarely.
+    The sketch holds two bits of each minwise token. The bound lies 3.7 standard
+    deviations below what a pair at the threshold agrees on, so that about one such
+    pair in ten thousand is missed, and pairs above it far more rarely.
     """
     share = (1 + 3 * percent / 100) / 4
-    least = COORDINATES * share - 4.5 * math.sqrt(COORDINATES * share * (1 - share))
+    least = SKETCHED * share - 3.7 * math.sqrt(SKETCHED * share * (1 - share))
+    half = len(_SKETCH) // 2
     differ = [F.bit_count((F.col(f"a.s{i}").bitwiseXOR(F.col(f"b.s{i}")))
-                          .bitwiseOR(F.col(f"a.s{i + 2}").bitwiseXOR(F.col(f"b.s{i + 2}")))) for i in range(2)]
+                          .bitwiseOR(F.col(f"a.s{i + half}").bitwiseXOR(F.col(f"b.s{i + half}")))) for i in range(half)]
     sizes = [F.col("a.n_shingles"), F.col("b.n_shingles")]
-    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differ[0] + differ[1] <= COORDINATES - least)
+    return ((100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+            & (reduce(operator.add, differ) <= SKETCHED - least))
+
+
+def _maybe_alike(percent: int) -> Column:
+    """A cheaper test by set size and one bit of 64 tokens, which drops most pairs that only share a node."""
+    share = (1 + percent / 100) / 2
+    least = 64 * share - 4 * math.sqrt(64 * share * (1 - share))
+    sizes = [F.col("a.n_shingles"), F.col("b.n_shingles")]
+    return ((100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+            & (F.bit_count(F.col("a.s0").bitwiseXOR(F.col("b.s0"))) <= 64 - least))
 
 
 def _pair() -> list[Column]:
@@ -149,47 +163,77 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def _links(docs: DataFrame, text_col: str, texts: DataFrame, width: int, percent: int, trees: int) -> DataFrame:
     """Confirmed links between distinct texts, enough of them to connect every component."""
     sketches = texts.drop("tokens")
+    narrow = texts.select("text_id", "n_shingles", "s0")
     root = F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))
     members = (texts.select("text_id", "tokens", root.alias("tree"))
                .select("text_id", _child(F.col("tree"), F.col("tree")).alias("node")))
-    links, pairs, bodies = None, [], None
+    bodies = docs.select(F.xxhash64(F.col(text_col)).alias("text_id"), F.col(text_col).alias("body"))
+    links, pairs, groups = None, [], None
     for depth in range(1, MAX_DEPTH + 1):
         sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("text_id").alias("first")).where("size > 1")
-        nodes = materialize(members.join(sizes, "node").join(sketches, "text_id"), "nodes")
+        nodes = materialize(members.join(sizes, "node").join(narrow, "text_id"), "nodes")
         small = nodes.where(F.col("size") <= NODE_LIMIT)
         large = nodes.where(F.col("size") > NODE_LIMIT)
         pairs.append(small.alias("a").join(small.alias("b"), (F.col("a.node") == F.col("b.node"))
-                                           & (F.col("a.text_id") < F.col("b.text_id")) & _alike(percent)).select(_pair()))
-        first = large.where("text_id = first").drop("size", "first")
-        pairs.append(large.alias("a").join(first.alias("b"), (F.col("a.node") == F.col("b.node"))
-                                           & (F.col("a.text_id") != F.col("b.text_id")) & _alike(percent)).select(_pair()))
+                                           & (F.col("a.text_id") < F.col("b.text_id")) & _maybe_alike(percent)).select(_pair()))
         done = large.isEmpty()
         if done or depth % SETTLE_EVERY == 0:
-            found = materialize(reduce(DataFrame.union, pairs).distinct(), "pairs")
-            if bodies is None:
-                wanted = found.select("a").union(found.select("b")).union(large.select("text_id")).toDF("text_id").distinct()
-                bodies = (docs.select(F.xxhash64(F.col(text_col)).alias("text_id"), F.col(text_col).alias("body"))
-                          .join(wanted, "text_id", "left_semi").dropDuplicates(["text_id"]))
-                bodies = materialize(bodies, "bodies")
+            first = large.where("text_id = first").drop("size", "first")
+            pairs.append(large.alias("a").join(first.alias("b"), (F.col("a.node") == F.col("b.node"))
+                                               & (F.col("a.text_id") != F.col("b.text_id")) & _maybe_alike(percent)).select(_pair()))
+            found = _sketched(_apart(reduce(DataFrame.union, pairs).distinct(), groups), sketches, percent)
             links, pairs = _confirmed(found, bodies, links, width, percent), []
             if done:
                 return links
-            large = _unsettled(large, connected_components(links))
+            groups = connected_components(links)
+            large = _unsettled(large, groups)
             if large.isEmpty():
                 return links
         members = (large.select("text_id", "node").join(texts.select("text_id", "tokens"), "text_id")
                    .withColumn("coordinate", F.explode(_branch(F.col("node"), percent)))
                    .select("text_id", _child(F.col("node"), F.col("coordinate")).alias("node")))
-    rest = large.where("component <> main")
-    found = rest.alias("a").join(large.alias("b"), (F.col("a.node") == F.col("b.node"))
-                                 & (F.col("a.component") != F.col("b.component")) & _alike(percent)).select(_pair())
-    return _confirmed(found.distinct(), bodies, links, width, percent)
+    return _confirmed(_strays(large, groups, sketches, percent), bodies, links, width, percent)
+
+
+def _sketched(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole sketches are alike."""
+    sides = [F.struct(*sketches.columns).alias(side) for side in "ab"]
+    left, right = (sketches.select(F.col("text_id").alias(f"{side}_id"), column) for side, column in zip("ab", sides))
+    joined = pairs.toDF("a_id", "b_id").join(left, "a_id").join(right, "b_id").where(_alike(percent))
+    return materialize(joined.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")), "pairs")
+
+
+def _strays(large: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """What branching can't tell apart: texts outside their node's main component, with all of it and with each other."""
+    strays = large.where("component <> main").select("text_id", "main").distinct()
+    mains = strays.select("main").distinct()
+    members = groups.toDF("text_id", "main").union(large.where("text_id = main").select("text_id", "main"))
+    others = members.join(mains, "main").select("text_id", "main").union(strays).distinct()
+    left, right = (side.join(sketches, "text_id") for side in (strays, others))
+    found = left.alias("a").join(right.alias("b"), (F.col("a.main") == F.col("b.main"))
+                                 & (F.col("a.text_id") != F.col("b.text_id")) & _alike(percent)).select(_pair())
+    return materialize(found.distinct(), "pairs")
+
+
+def _apart(pairs: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The pairs that known links don't join yet."""
+    if groups is None:
+        return pairs
+    named = pairs.join(groups.toDF("a", "ga"), "a", "left").join(groups.toDF("b", "gb"), "b", "left")
+    apart = named.where(F.coalesce("ga", "a") != F.coalesce("gb", "b")).select("a", "b")
+    return materialize(apart, "pairs")
 
 
 def _confirmed(pairs: DataFrame, bodies: DataFrame, links: DataFrame | None, width: int, percent: int) -> DataFrame:
-    """Known links and those of the pairs whose full shingle sets are similar enough."""
+    """Known links and those of the pairs whose full shingle sets are similar enough.
+
+    Only texts that occur in a pair are moved; up to ``BROADCAST_IDS`` of their ids are sent to the scan to find them.
+    """
+    wanted = materialize(pairs.select("a").union(pairs.select("b")).distinct().toDF("text_id"), "wanted")
+    few = wanted.count() <= BROADCAST_IDS
+    texts = bodies.join(F.broadcast(wanted) if few else wanted, "text_id", "left_semi").dropDuplicates(["text_id"])
     overlap = _overlap(width)(F.col("left"), F.col("right"))
-    new = (pairs.join(bodies.toDF("a", "left"), "a").join(bodies.toDF("b", "right"), "b")
+    new = (pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
            .select("a", "b", overlap.alias("o")).where(100 * F.col("o.common") >= percent * F.col("o.total"))
            .select("a", "b"))
     return materialize(new if links is None else links.union(new), "links")

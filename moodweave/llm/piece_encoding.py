@@ -25,7 +25,7 @@ from moodweave.llm.tables import strings
 # Pieces never hold a space after another character, so a text can be cut there.
 _UNIT = re.compile(r" *[^ ]+| +")
 COMMIT_EVERY = 256
-MEMO_UNITS = 400_000
+MEMO_UNITS = 300_000
 
 
 class PieceCodec:
@@ -120,7 +120,7 @@ class PieceCodec:
                 base += final
                 last = last[final:]
         last += text[base + len(last) - 1:]
-        if len(fits) > 4 * MEMO_UNITS:
+        if len(fits) > MEMO_UNITS:
             fits.clear()
         return ids + self._chain(last, len(last) - 1)
 
