@@ -34,8 +34,8 @@ DELAY_SECONDS = 2
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
-    stream = SS.file_message_stream(spark, root, MESSAGES_FILE)
-    return stream.repartition(spark.sparkContext.defaultParallelism)
+    """The message log as a stream; the pattern finds a single file and the parts of a folder alike."""
+    return SS.file_message_stream(spark, f"{root}/{MESSAGES_FILE}*")
 
 
 def _run(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", **kwargs) -> None:
