@@ -29,10 +29,13 @@ NODE_LIMIT = 64
 BROADCAST_IDS = 1_000_000
 SETTLE_EVERY = 4
 MAX_DEPTH = 8
+# Trees of the first batch; the later ones only look for links between the groups that it found.
+FIRST_TREES = 4
 _random = np.random.RandomState(7)
 _FACTOR = (_random.randint(1, 2 ** 31 - 1, SKETCHED) * 2 + 1).astype(np.uint32)[:, None]
 _OFFSET = _random.randint(1, 2 ** 31 - 1, SKETCHED).astype(np.uint32)[:, None]
 _SKETCH = [f"s{i}" for i in range(SKETCHED // 32)]
+_QUICK = _SKETCH[:4]
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -105,12 +108,13 @@ def _alike(percent: int) -> Column:
 
 
 def _maybe_alike(percent: int) -> Column:
-    """A cheaper test by set size and one bit of 64 tokens, which drops most pairs that only share a node."""
-    share = (1 + percent / 100) / 2
-    least = 64 * share - 4 * math.sqrt(64 * share * (1 - share))
+    """A cheaper test by set size and one bit of 256 tokens, for rows that known links don't join yet."""
+    share, bits = (1 + percent / 100) / 2, 64 * len(_QUICK)
+    least = bits * share - 4 * math.sqrt(bits * share * (1 - share))
+    differ = [F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))) for name in _QUICK]
     sizes = [F.col("a.n_shingles"), F.col("b.n_shingles")]
-    return ((100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-            & (F.bit_count(F.col("a.s0").bitwiseXOR(F.col("b.s0"))) <= 64 - least))
+    return ((F.col("a.component") != F.col("b.component"))
+            & (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (reduce(operator.add, differ) <= bits - least))
 
 
 def _pair() -> list[Column]:
@@ -161,38 +165,74 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _links(docs: DataFrame, text_col: str, texts: DataFrame, width: int, percent: int, trees: int) -> DataFrame:
-    """Confirmed links between distinct texts, enough of them to connect every component."""
+    """Confirmed links between distinct texts, enough of them to connect every component.
+
+    The first trees join most texts of a large group, so that the others don't find its pairs again and again.
+    """
+    bodies = docs.select(F.xxhash64(F.col(text_col)).alias("text_id"), F.col(text_col).alias("body"))
+    links, mixed = _tree_links(bodies, texts, range(min(FIRST_TREES, trees)), None, width, percent)
+    left = [mixed]
+    if trees > FIRST_TREES:
+        links, mixed = _tree_links(bodies, texts, range(FIRST_TREES, trees), links, width, percent)
+        left.append(mixed)
+    left = [nodes for nodes in left if nodes is not None]
+    if not left:
+        return links
+    groups = connected_components(links)
+    large = _unsettled(reduce(DataFrame.unionByName, left), groups)
+    return _confirmed(_strays(large, groups, texts.drop("tokens"), percent), bodies, links, width, percent)
+
+
+def _tree_links(bodies: DataFrame, texts: DataFrame, trees: range, links: DataFrame | None, width: int,
+                percent: int) -> tuple[DataFrame, DataFrame | None]:
+    """The given links and those that some trees find between the groups that they leave apart.
+
+    The second result holds the nodes that no branching could make small or settle, if there are any.
+    """
     sketches = texts.drop("tokens")
-    narrow = texts.select("text_id", "n_shingles", "s0")
-    root = F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))
+    groups = None if links is None else connected_components(links)
+    root = F.explode(F.sequence(F.lit(trees.start), F.lit(trees.stop - 1)))
     members = (texts.select("text_id", "tokens", root.alias("tree"))
                .select("text_id", _child(F.col("tree"), F.col("tree")).alias("node")))
-    bodies = docs.select(F.xxhash64(F.col(text_col)).alias("text_id"), F.col(text_col).alias("body"))
-    links, pairs, groups = None, [], None
+    pairs = []
     for depth in range(1, MAX_DEPTH + 1):
         sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("text_id").alias("first")).where("size > 1")
+        narrow = _named(texts.select("text_id", "n_shingles", *_QUICK), groups)
         nodes = materialize(members.join(sizes, "node").join(narrow, "text_id"), "nodes")
         small = nodes.where(F.col("size") <= NODE_LIMIT)
         large = nodes.where(F.col("size") > NODE_LIMIT)
-        pairs.append(small.alias("a").join(small.alias("b"), (F.col("a.node") == F.col("b.node"))
-                                           & (F.col("a.text_id") < F.col("b.text_id")) & _maybe_alike(percent)).select(_pair()))
+        if depth == 1 and groups is not None:
+            large = _unsettled(large, groups)
+        pairs.append(_node_pairs(small, small, F.col("a.text_id") < F.col("b.text_id"), percent))
         done = large.isEmpty()
         if done or depth % SETTLE_EVERY == 0:
-            first = large.where("text_id = first").drop("size", "first")
-            pairs.append(large.alias("a").join(first.alias("b"), (F.col("a.node") == F.col("b.node"))
-                                               & (F.col("a.text_id") != F.col("b.text_id")) & _maybe_alike(percent)).select(_pair()))
+            pairs.append(_node_pairs(large, large.where("text_id = first"), F.lit(True), percent))
             found = _sketched(_apart(reduce(DataFrame.union, pairs).distinct(), groups), sketches, percent)
             links, pairs = _confirmed(found, bodies, links, width, percent), []
             if done:
-                return links
+                return links, None
             groups = connected_components(links)
             large = _unsettled(large, groups)
             if large.isEmpty():
-                return links
+                return links, None
         members = (large.select("text_id", "node").join(texts.select("text_id", "tokens"), "text_id")
                    .withColumn("coordinate", F.explode(_branch(F.col("node"), percent)))
                    .select("text_id", _child(F.col("node"), F.col("coordinate")).alias("node")))
-    return _confirmed(_strays(large, groups, sketches, percent), bodies, links, width, percent)
+    return links, large
+
+
+def _node_pairs(left: DataFrame, right: DataFrame, once: Column, percent: int) -> DataFrame:
+    """Pairs of texts that share a node and may be alike."""
+    return left.alias("a").join(right.alias("b"), (F.col("a.node") == F.col("b.node")) & once
+                                & _maybe_alike(percent)).select(_pair())
+
+
+def _named(texts: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Add the component that known links put each text in; a text without links is its own."""
+    if groups is None:
+        return texts.withColumn("component", F.col("text_id"))
+    named = texts.join(groups.withColumnRenamed("id", "text_id"), "text_id", "left")
+    return named.withColumn("component", F.coalesce("component", "text_id"))
 
 
 def _sketched(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -205,13 +245,14 @@ def _sketched(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
 
 def _strays(large: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """What branching can't tell apart: texts outside their node's main component, with all of it and with each other."""
-    strays = large.where("component <> main").select("text_id", "main").distinct()
+    strays = large.where("component <> main").select("text_id", "main", "component").distinct()
     mains = strays.select("main").distinct()
     members = groups.toDF("text_id", "main").union(large.where("text_id = main").select("text_id", "main"))
-    others = members.join(mains, "main").select("text_id", "main").union(strays).distinct()
+    others = members.join(mains, "main").select("text_id", "main", F.col("main").alias("component"))
+    others = others.union(strays).distinct()
     left, right = (side.join(sketches, "text_id") for side in (strays, others))
     found = left.alias("a").join(right.alias("b"), (F.col("a.main") == F.col("b.main"))
-                                 & (F.col("a.text_id") != F.col("b.text_id")) & _alike(percent)).select(_pair())
+                                 & (F.col("a.component") != F.col("b.component")) & _alike(percent)).select(_pair())
     return materialize(found.distinct(), "pairs")
 
 
@@ -241,9 +282,7 @@ def _confirmed(pairs: DataFrame, bodies: DataFrame, links: DataFrame | None, wid
 
 def _unsettled(large: DataFrame, groups: DataFrame) -> DataFrame:
     """Members of the nodes that still hold several components, with their own and the node's first text's."""
-    groups = groups.withColumnRenamed("id", "text_id")
-    named = large.drop("component", "main").join(groups, "text_id", "left")
-    named = named.withColumn("component", F.coalesce("component", "text_id"))
+    named = _named(large.drop("component", "main"), groups)
     mixed = (named.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                        F.max(F.when(F.col("text_id") == F.col("first"), F.col("component"))).alias("main"))
              .where("low <> high").select("node", "main"))
