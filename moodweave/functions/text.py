@@ -83,10 +83,8 @@ def remove_words(tokens: Column, words: Sequence[str], case_sensitive: bool = Fa
     if not words:
         return tokens
     if case_sensitive:
-        stop = F.array(*[F.lit(w) for w in sorted(set(words))])
-        return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
-    stop = F.array(*[F.lit(w) for w in sorted({w.lower() for w in words})])
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, F.lower(t)))
+        return F.filter(tokens, lambda t: ~t.isin(sorted(set(words))))
+    return F.filter(tokens, lambda t: ~F.lower(t).isin(sorted({w.lower() for w in words})))
 
 
 def hash_words(text: Column) -> Column:

@@ -1,7 +1,7 @@
 """Pipeline stages of the two emotion models.
 
-Both models end in a multinomial logistic regression over fixed label ids
-0-5 and a stage that writes the predicted emotion name, so a saved
+The sentence model ends in naive Bayes and the token model in logistic
+regression, both over fixed label ids 0-5, followed by a stage that writes the predicted emotion name, so a saved
 ``PipelineModel`` maps raw sentences to emotion names on its own.
 """
 
@@ -63,48 +63,34 @@ def sentence_pipeline(sentence_col: str = "sentence", num_features: int = 1 << 1
 class TokenFeatures(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Sentence -> mean word vector of its cleaned lemmas, as an ML vector.
 
-    The stop words, lemma dictionary and word vectors are parameters, so they
-    are saved and loaded with the pipeline.
+    The lemma and vector tables are kept as Parquet in ``folder``, which a saved
+    pipeline refers to.
     """
 
     stopWords = Param(Params._dummy(), "stopWords", "words removed regardless of case",
                       typeConverter=TypeConverters.toListString)
-    lemmaForms = Param(Params._dummy(), "lemmaForms", "word forms, aligned with lemmaValues",
-                       typeConverter=TypeConverters.toListString)
-    lemmaValues = Param(Params._dummy(), "lemmaValues", "lemma of each form",
-                        typeConverter=TypeConverters.toListString)
-    vectorWords = Param(Params._dummy(), "vectorWords", "words with a vector",
-                        typeConverter=TypeConverters.toListString)
-    vectorValues = Param(Params._dummy(), "vectorValues", "vectors aligned with vectorWords")
-    dim = Param(Params._dummy(), "dim", "vector size", typeConverter=TypeConverters.toInt)
+    folder = Param(Params._dummy(), "folder", "shared folder with the tables lemmas and vectors",
+                   typeConverter=TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, inputCol="sentence", outputCol="features", stopWords=None, lemmaForms=None,
-                 lemmaValues=None, vectorWords=None, vectorValues=None, dim=32):
+    def __init__(self, inputCol="sentence", outputCol="features", stopWords=None, folder=None):
         super().__init__()
-        self._setDefault(stopWords=[], lemmaForms=[], lemmaValues=[], vectorWords=[], vectorValues=[], dim=32)
+        self._setDefault(stopWords=[])
         self._set(**self._input_kwargs)
 
     @classmethod
-    def from_tables(cls, stop: list[str], lemmas: dict[str, str], vectors: dict[str, list[float]],
+    def from_tables(cls, stop: list[str], lemma_forms: DataFrame, word_vectors: DataFrame, folder: str,
                     inputCol: str = "sentence", outputCol: str = "features") -> "TokenFeatures":
-        forms = sorted(lemmas)
-        words = sorted(vectors)
-        return cls(inputCol=inputCol, outputCol=outputCol, stopWords=sorted(stop), lemmaForms=forms,
-                   lemmaValues=[lemmas[f] for f in forms], vectorWords=words,
-                   vectorValues=[list(map(float, vectors[w])) for w in words], dim=FT.vector_dim(vectors))
-
-    def tables(self) -> tuple[list[str], dict[str, str], dict[str, list[float]], int]:
-        lemmas = dict(zip(self.getOrDefault("lemmaForms"), self.getOrDefault("lemmaValues")))
-        vectors = dict(zip(self.getOrDefault("vectorWords"), self.getOrDefault("vectorValues")))
-        return list(self.getOrDefault("stopWords")), lemmas, vectors, int(self.getOrDefault("dim"))
+        """Copy the tables to a new folder and make a stage that uses them."""
+        lemma_forms.select("form", "lemma").write.parquet(f"{folder}/lemmas")
+        word_vectors.select("word", "vector").write.parquet(f"{folder}/vectors")
+        return cls(inputCol=inputCol, outputCol=outputCol, stopWords=sorted(stop), folder=folder)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        stop, lemmas, vectors, dim = self.tables()
-        out = self.getOutputCol()
-        with_feats = FT.add_token_features(dataset, self.getInputCol(), stop, lemmas, vectors, dim, "_pooled")
-        return (with_feats.drop("tokens", "normalized", "clean", "lemmas")
-                .withColumn(out, array_to_vector(F.col("_pooled"))).drop("_pooled"))
+        lemmas, vectors = (dataset.sparkSession.read.parquet(f"{self.getOrDefault('folder')}/{name}")
+                           for name in ("lemmas", "vectors"))
+        pooled = FT.pool_vectors(dataset, self.getInputCol(), self.getOrDefault("stopWords"), lemmas, vectors, "_pooled")
+        return pooled.withColumn(self.getOutputCol(), array_to_vector(F.col("_pooled"))).drop("_pooled")
 
 
 def token_pipeline(stage: TokenFeatures, reg_param: float = 0.001) -> Pipeline:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from moodweave.functions.emoji import (EMOTICONS, VOTING_EMOJI, emoji_codepoints, extract_emoji,
                                        has_code_point_in)
 from moodweave.functions.text import CLEANING_RULES, clean_text, sanitize_sentence
-from moodweave.functions.votes import INVALID, plurality_vote, vote_outcome
+from moodweave.functions.votes import INVALID, plurality_vote
 from moodweave.operators.language import detect_language
 from moodweave.sources.messages import with_payload
 from moodweave.sources.reference import BROADCAST_ROW_LIMIT, read_lexicon
@@ -90,6 +90,24 @@ def vote(collected: DataFrame) -> DataFrame:
     return collected.withColumn("label", plurality_vote(F.col("votes")))
 
 
+def count_votes(joined: DataFrame) -> DataFrame:
+    """Per distinct post: ``votes``, the ``emotions`` voted for, and the ``first`` and ``last`` of the leading ones.
+
+    Votes are counted before the shuffle, so a post that is repeated very often stays small.
+    """
+    counts = joined.groupBy(*POST_KEYS, "emotion").agg(F.count("emotion").alias("n"))
+    return counts.groupBy(*POST_KEYS).agg(
+        F.sum("n").alias("votes"), F.count("emotion").alias("emotions"),
+        F.min(F.struct((-F.col("n")).alias("n"), "emotion")).getField("emotion").alias("first"),
+        F.max(F.struct("n", "emotion")).getField("emotion").alias("last"))
+
+
+def elect(joined: DataFrame) -> DataFrame:
+    """The label of each distinct post, as ``vote`` gives it to the collected votes."""
+    decided = (F.col("votes") == 1) | (F.col("emotions") < F.col("votes"))
+    return count_votes(joined).select(*POST_KEYS, F.when(decided, F.col("first")).otherwise(F.lit(INVALID)).alias("label"))
+
+
 def filter_decided(voted: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Decided posts as labelled records; the sentence is the cleaned value, unsanitised."""
     return voted.where(F.col("label") != F.lit(INVALID)).select(
@@ -119,7 +137,7 @@ def label_posts(messages: DataFrame, lexicon: DataFrame, words_to_langs: Mapping
     """
     prepared = prepare_posts(messages, words_to_langs, lang, require_in_raw=EMOTICONS)
     joined = join_lexicon(with_codes(filter_has_emoticon(prepared)), lexicon)
-    return labelled_records(filter_decided(vote(collect_votes(joined))))
+    return labelled_records(filter_decided(elect(joined)))
 
 
 def vote_outcomes(emoticon_posts: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -128,6 +146,8 @@ def vote_outcomes(emoticon_posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     A left join keeps posts whose emoji match no lexicon row; they end as no_vote.
     """
     exploded = with_codes(emoticon_posts).select(*POST_KEYS, F.explode_outer("codes").alias("codepoint"))
-    votes = (exploded.join(lexicon_side(lexicon), "codepoint", "left")
-             .groupBy(*POST_KEYS).agg(F.collect_list("emotion").alias("votes")))
-    return votes.groupBy(vote_outcome(F.col("votes")).alias("outcome")).agg(F.count(F.lit(1)).alias("groups"))
+    votes = count_votes(exploded.join(lexicon_side(lexicon), "codepoint", "left"))
+    outcome = (F.when(F.col("votes") == 0, "no_vote").when(F.col("votes") == 1, "single")
+               .when(F.col("emotions") == F.col("votes"), INVALID)
+               .when(F.col("first") == F.col("last"), "plurality").otherwise("tie"))
+    return votes.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("groups"))

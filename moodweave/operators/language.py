@@ -5,15 +5,12 @@ scores the number of tokens, repeats counted, found in its stop-word list;
 the best score wins, ties go to the alphabetically first code, and a best
 score of 0 (or null text) gives ``und``.
 
-The stop-word table is small reference data. It is size-checked and turned
-into one literal map ``word -> languages`` that every task evaluates in the
-projection, so detection is a narrow, shuffle-free step.
+The stop words are small reference data, held as one constant set per language
+that every task looks up in the projection, so detection is a narrow, shuffle-free step.
 """
 
 from __future__ import annotations
 
-import json
-
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,29 +23,20 @@ from moodweave.sources.reference import stop_words_by_language
 UNDETERMINED = "und"
 
 
-def _word_map(words_to_langs: Mapping[str, Sequence[str]]) -> Column:
-    """word -> languages as one constant-folded map literal."""
-    doc = json.dumps({w: sorted(ls) for w, ls in sorted(words_to_langs.items())})
-    return F.from_json(F.lit(doc), "map<string,array<string>>")
-
-
 def language_score(text: Column, words_to_langs: Mapping[str, Sequence[str]]) -> Column:
     """struct(language, hits) for a text column, in one pass over its tokens.
 
-    The tokens' languages are tallied into one counter per language by
-    ``aggregate``; its finishing step picks the winner from the counters.
+    ``aggregate`` keeps one counter per language, raised by each token in that
+    language's word set; its finishing step picks the winner from the counters.
     """
     langs = sorted({lang for ls in words_to_langs.values() for lang in ls})
     if not langs:
         return F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0).cast("bigint").alias("hits"))
-    lookup = _word_map(words_to_langs)
-    empty = F.array().cast("array<string>")
-    hit_langs = F.flatten(F.transform(letter_runs(text),
-                                      lambda t: F.coalesce(F.try_element_at(lookup, t), empty)))
+    words = {lang: sorted(w for w, ls in words_to_langs.items() if lang in ls) for lang in langs}
     zero = F.struct(*[F.lit(0).cast("bigint").alias(lang) for lang in langs])
 
-    def add(acc: Column, hit: Column) -> Column:
-        return F.struct(*[(acc.getField(lang) + F.when(hit == F.lit(lang), 1).otherwise(0)).alias(lang)
+    def add(acc: Column, token: Column) -> Column:
+        return F.struct(*[(acc.getField(lang) + F.when(token.isin(words[lang]), 1).otherwise(0)).alias(lang)
                           for lang in langs])
 
     def pick(acc: Column) -> Column:
@@ -59,7 +47,7 @@ def language_score(text: Column, words_to_langs: Mapping[str, Sequence[str]]) ->
                         count.alias("hits"))
 
     return F.when(text.isNull(), F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0).cast("bigint").alias("hits"))) \
-        .otherwise(F.aggregate(hit_langs, zero, add, pick))
+        .otherwise(F.aggregate(letter_runs(text), zero, add, pick))
 
 
 def detect_language(df: DataFrame, text_col: str, words_to_langs: Mapping[str, Sequence[str]],

@@ -69,7 +69,7 @@ def duplicate_deliveries(decoded: DataFrame) -> DataFrame:
     per-group set in memory.
     """
     per_value = (decoded.where(F.col("Id").isNotNull())
-                 .groupBy("Id", "value")
+                 .groupBy("Id", F.sha2("value", 256))
                  .agg(F.count(F.lit(1)).alias("n"), F.min("msg_time").alias("first_time"),
                       F.max("msg_time").alias("last_time")))
     return (per_value.groupBy("Id")
@@ -79,10 +79,14 @@ def duplicate_deliveries(decoded: DataFrame) -> DataFrame:
 
 
 def delivery_lag(decoded: DataFrame) -> DataFrame:
-    """Per UTC hour of arrival: message count, lags over a minute, max and mean lag in ms."""
-    lag = F.floor(F.unix_micros("msg_time") / 1000) - F.col("CreatedAt")
+    """Per UTC hour of arrival: message count, lags over a minute, max and mean lag in ms.
+
+    A lag beyond 64 bits is null: its message counts in ``n`` only.
+    """
+    lag = F.try_subtract(F.floor(F.unix_micros("msg_time") / 1000), F.col("CreatedAt"))
+    second = F.unix_seconds("msg_time")
     return (decoded.where(F.col("CreatedAt").isNotNull())
-            .select(F.date_trunc("hour", "msg_time").alias("hour"), lag.alias("lag_ms"))
+            .select(F.timestamp_seconds(second - F.pmod(second, F.lit(3600))).alias("hour"), lag.alias("lag_ms"))
             .groupBy("hour")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.count(F.when(F.col("lag_ms") > 60000, 1)).alias("late_1min"),
@@ -124,8 +128,8 @@ def watermark_late_rows(decoded: DataFrame, delay_ms: int = 2000, window_ms: int
     kept = decoded.where(F.col("CreatedAt").isNotNull()).select(*order, "CreatedAt")
     n = chunks or int(kept.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     prior = exclusive_running_max(kept, order, "CreatedAt", "_prior_max", n)
-    window_end = F.floor(F.col("CreatedAt") / window_ms) * window_ms + window_ms
-    return (prior.withColumn("watermark_ms", (F.col("_prior_max") - delay_ms).cast("bigint"))
+    window_end = F.try_add(F.col("CreatedAt"), window_ms - F.pmod(F.col("CreatedAt"), F.lit(window_ms)))
+    return (prior.withColumn("watermark_ms", F.try_subtract(F.col("_prior_max"), F.lit(delay_ms)).cast("bigint"))
             .where(window_end <= F.col("watermark_ms"))
             .select("msg_partition", "msg_offset", "CreatedAt", "watermark_ms"))
 

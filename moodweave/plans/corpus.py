@@ -116,34 +116,24 @@ def clean_stop_tokens(spark: SparkSession, root: str) -> DataFrame:
     return _chain(Tables(spark, root)).select("line_id", "clean")
 
 
-def _lemmatized(t: Tables) -> DataFrame:
-    lemmas = FT.string_map(FT.collect_lemmas(t.lemmas))
-    return _chain(t).withColumn("lemmas", FT.lemmatize(F.col("clean"), lemmas))
-
-
 def lemmatize(spark: SparkSession, root: str) -> DataFrame:
     """Lemma of each cleaned token, unknown tokens kept."""
-    return _lemmatized(Tables(spark, root)).select("line_id", "lemmas")
+    t = Tables(spark, root)
+    return FT.lemmatize(_chain(t).select("line_id", "clean"), t.lemmas).select("line_id", "lemmas")
 
 
 def embed_tokens(spark: SparkSession, root: str) -> DataFrame:
     """One row per lemma position that has a word vector."""
     t = Tables(spark, root)
-    vectors = FT.vector_map(FT.collect_vectors(t.vectors))
-    pos = _lemmatized(t).select("line_id", F.posexplode("lemmas").alias("pos", "lemma"))
-    word = F.lower("lemma")
-    return (pos.select("line_id", "pos", word.alias("word"), F.try_element_at(vectors, word).alias("vector"))
-            .where(F.col("vector").isNotNull()))
+    lemmas = FT.token_lemmas(_chain(t).select("line_id", "clean"), t.lemmas)
+    return FT.token_vectors(lemmas, t.vectors).select("line_id", "pos", "word", "vector")
 
 
 def pool_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Mean word vector per sentence; zeros when no token has a vector."""
     t = Tables(spark, root)
-    vectors = FT.collect_vectors(t.vectors)
-    feats = FT.add_token_features(t.corpus.where(F.col("sentence").isNotNull()).select("line_id", "sentence"),
-                                  "sentence", t.english_stop_words, FT.collect_lemmas(t.lemmas), vectors,
-                                  FT.vector_dim(vectors), "vector")
-    return feats.select("line_id", "vector")
+    lines = t.corpus.where(F.col("sentence").isNotNull()).select("line_id", "sentence")
+    return FT.pool_vectors(lines, "sentence", t.english_stop_words, t.lemmas, t.vectors, "vector").select("line_id", "vector")
 
 
 # Reference SQL (DuckDB), used by the tests to check the jobs above ------------------

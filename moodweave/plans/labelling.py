@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodweave.functions import emoji as E
@@ -95,9 +95,7 @@ def language_mix(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     d = detect_language(_decoded(t).select("Text"), "Text", t.language_words)
     counts = d.groupBy("language").agg(F.count(F.lit(1)).alias("posts"))
-    total = t.messages.select(F.count(F.lit(1)).alias("total"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        "language", "posts", (F.col("posts") / F.col("total")).alias("share"))
+    return counts.withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy()))
 
 
 def prepare_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -156,12 +154,12 @@ def collect_votes(spark: SparkSession, root: str) -> DataFrame:
 
 def plurality_vote(spark: SparkSession, root: str) -> DataFrame:
     """Plurality label (or invalid) per distinct post."""
-    return L.vote(collect_votes(spark, root)).drop("votes")
+    return L.elect(join_lexicon(spark, root))
 
 
 def filter_decided(spark: SparkSession, root: str) -> DataFrame:
     """Decided posts as labelled records, not yet sanitised."""
-    return L.filter_decided(L.vote(collect_votes(spark, root)))
+    return L.filter_decided(L.elect(join_lexicon(spark, root)))
 
 
 def label_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -195,7 +193,7 @@ def emotion_by_location(spark: SparkSession, root: str) -> DataFrame:
 
 def emotion_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Hourly series of labelled posts per emotion by creation time."""
-    hour = F.date_trunc("hour", A.epoch_ms_to_timestamp(F.col("CreatedAt"))).alias("hour")
+    hour = A.epoch_ms_to_hour(F.col("CreatedAt")).alias("hour")
     return A.count_by(label_posts(spark, root), [hour, "emotion"])
 
 
@@ -216,7 +214,7 @@ def approx_distinct_users(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     owned = (L.label_posts(t.messages, t.lexicon, t.language_words)
              .where(F.col("Id").isNotNull()).join(A.users_of_ids(_decoded(t)), "Id"))
-    day = F.to_date(A.epoch_ms_to_timestamp(F.col("CreatedAt"))).alias("day")
+    day = A.epoch_ms_to_day(F.col("CreatedAt")).alias("day")
     return (owned.where(F.col("CreatedAt").isNotNull())
             .groupBy(day, "emotion")
             .agg(F.approx_count_distinct("user_id", 0.01).alias("users")))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodweave.functions.labels import canonical_emotion, label_id
-from moodweave.models import features as FT
 from moodweave.models import stages as ST
 from moodweave.models import training as TR
 from moodweave.operators import labelling as L
@@ -47,8 +46,7 @@ def fit_sentence_model(t: Tables, rows: DataFrame | None = None,
 
 
 def token_stage(t: Tables) -> ST.TokenFeatures:
-    return ST.TokenFeatures.from_tables(t.english_stop_words, FT.collect_lemmas(t.lemmas),
-                                        FT.collect_vectors(t.vectors))
+    return ST.TokenFeatures.from_tables(t.english_stop_words, t.lemmas, t.vectors, new_work_dir(t.spark, "token-tables"))
 
 
 def fit_token_model(t: Tables, fraction: float = TOKEN_HOLDOUT) -> tuple[PipelineModel, TR.TrainingReport]:

@@ -1,22 +1,14 @@
-"""Small reference tables: emoji lexicon and stop words, with their size guards.
-
-These tables are shipped to every task (as a broadcast side or a literal), so
-each reader checks the row count against a bound before doing so.
-"""
+"""Small reference tables: emoji lexicon and stop words."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest reference table that is shipped to every task instead of shuffled.
+# Largest lexicon that is shipped to every task; larger ones are joined by a shuffle.
 BROADCAST_ROW_LIMIT = 200_000
 
 
-class ReferenceTooLarge(ValueError):
-    """A reference table exceeds the bound for shipping it to every task."""
-
-
 def read_lexicon(lexicon: DataFrame) -> DataFrame:
     """Complete lexicon rows ``codepoint, emotion``, repeats kept (each row is one vote)."""
     return lexicon.select("codepoint", "emotion").where(
@@ -29,26 +21,13 @@ def lexicon_rejects(lexicon: DataFrame) -> DataFrame:
         F.col("codepoint").isNull() | F.col("emotion").isNull())
 
 
-def bounded_rows(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, what: str = "reference table") -> int:
-    """Row count of a reference table, failing when it exceeds ``limit``."""
-    n = df.limit(limit + 1).count()
-    if n > limit:
-        raise ReferenceTooLarge(f"{what} has more than {limit} rows")
-    return n
-
-
-def stop_words(stopwords: DataFrame, lang: str = "en", limit: int = BROADCAST_ROW_LIMIT) -> list[str]:
-    """The stop words of one language, collected after a size check."""
-    rows = stopwords.where(F.col("lang") == lang).select("word").where(F.col("word").isNotNull())
-    bounded_rows(rows, limit, "stop-word list")
-    return sorted({r.word for r in rows.collect()})
+def stop_words(stopwords: DataFrame, lang: str = "en") -> list[str]:
+    """The stop words of one language; such lists are closed and short."""
+    rows = stopwords.where((F.col("lang") == lang) & F.col("word").isNotNull()).select("word").distinct()
+    return sorted(r.word for r in rows.collect())
 
 
-def stop_words_by_language(stopwords: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> dict[str, list[str]]:
-    """Word -> sorted languages that list it, collected after a size check."""
-    rows = stopwords.select("lang", "word").where(F.col("lang").isNotNull() & F.col("word").isNotNull())
-    bounded_rows(rows, limit, "stop-word table")
-    out: dict[str, set[str]] = {}
-    for r in rows.collect():
-        out.setdefault(r.word, set()).add(r.lang)
-    return {w: sorted(langs) for w, langs in out.items()}
+def stop_words_by_language(stopwords: DataFrame) -> dict[str, list[str]]:
+    """Word -> sorted languages that list it."""
+    rows = stopwords.where(F.col("lang").isNotNull() & F.col("word").isNotNull())
+    return {r.word: sorted(r.langs) for r in rows.groupBy("word").agg(F.collect_set("lang").alias("langs")).collect()}

@@ -15,16 +15,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table of a folder."""
     return spark.read.parquet(table_path(root, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy scan at least one partition per core.
-
-    A large table already splits into many scan partitions and is returned
-    unchanged. A small file stored as one row group scans as one task; it is
-    redistributed round-robin, which is cheap because it is small.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
