@@ -1,15 +1,19 @@
-"""Jobs that train, save, load, apply and evaluate the emotion models."""
+"""Jobs that train, save, load, apply and evaluate the emotion models.
+
+Jobs with a ``model_path`` use the model saved there; without one they train a model first.
+"""
 
 from __future__ import annotations
 
 import logging
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodweave.functions.labels import canonical_emotion, label_id
+from moodweave.models import features as FT
 from moodweave.models import stages as ST
 from moodweave.models import training as TR
 from moodweave.operators import labelling as L
@@ -93,18 +97,16 @@ def embed_sentences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_word_vectors(spark: SparkSession, root: str, dim: int = 32) -> DataFrame:
-    """Word2Vec vectors learnt from the training sentences' uncased terms."""
-    from pyspark.ml.feature import Word2Vec
-    t = Tables(spark, root)
-    rows = S.training_rows(t.corpus, splits=("train",))
-    terms = ST.SENTENCE_TERMS_SQL.format(col="sentence")
-    from pyspark.ml.feature import SQLTransformer
-    tokens = SQLTransformer(statement=terms).transform(rows)
-    w2v = Word2Vec(vectorSize=dim, minCount=2, inputCol="terms", outputCol="w2v", seed=11, maxIter=2)
-    return w2v.fit(tokens).getVectors().select("word", vector_to_array(F.col("vector")).alias("vector"))
+    """Word vectors learnt from the company that uncased terms keep in the training sentences."""
+    rows = S.training_rows(Tables(spark, root).corpus, splits=("train",))
+    terms = SQLTransformer(statement=ST.SENTENCE_TERMS_SQL.format(col="sentence")).transform(rows)
+    return FT.context_vectors(terms, "terms", dim)
 
 
-def _trained_sentence_model(spark: SparkSession, t: Tables) -> tuple[PipelineModel, str]:
+def _trained_sentence_model(spark: SparkSession, t: Tables, path: str | None = None) -> tuple[PipelineModel, str]:
+    """The model saved at ``path``, or else one that is trained and saved now."""
+    if path:
+        return TR.load_model(path), path
     model, _ = fit_sentence_model(t)
     path = TR.save_model(model, _model_prefix(spark, "sentence_model"))
     return TR.load_model(path), path
@@ -116,50 +118,50 @@ def save_model(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([(path,)], "path string")
 
 
-def load_model(spark: SparkSession, root: str) -> DataFrame:
+def load_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Load a saved sentence model and score the test rows with a sentence."""
     t = Tables(spark, root)
-    model, _ = _trained_sentence_model(spark, t)
+    model, _ = _trained_sentence_model(spark, t, model_path)
     rows = t.corpus.where((F.col("split") == "test") & F.col("sentence").isNotNull())
     return TR.predict(model, rows, ["line_id"])
 
 
-def predict(spark: SparkSession, root: str) -> DataFrame:
+def predict(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Apply a trained sentence model to the test rows with a sentence."""
     t = Tables(spark, root)
-    model, _ = _trained_sentence_model(spark, t)
+    model, _ = _trained_sentence_model(spark, t, model_path)
     rows = t.corpus.where((F.col("split") == "test") & F.col("sentence").isNotNull())
     return TR.predict(model, rows.select("line_id", "sentence", F.col("emotion").alias("label")),
                       ["line_id", "sentence", "label"])
 
 
-def decode_predictions(spark: SparkSession, root: str) -> DataFrame:
+def decode_predictions(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Predicted names beside their ids and the stored label's id."""
-    p = predict(spark, root)
+    p = predict(spark, root, model_path)
     return p.select("line_id", label_id(F.col("label")).alias("label_id"),
                     label_id(F.col("prediction")).alias("prediction_id"), "prediction")
 
 
-def evaluate_model(spark: SparkSession, root: str) -> DataFrame:
+def evaluate_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Accuracy of a saved sentence model on the test split, next to the majority rate."""
     t = Tables(spark, root)
-    model, _ = _trained_sentence_model(spark, t)
+    model, _ = _trained_sentence_model(spark, t, model_path)
     test = t.corpus.where(F.col("split") == "test").select("sentence", "emotion")
     return TR.evaluate(model, test, on_unknown="skip")
 
 
-def score_posts(spark: SparkSession, root: str) -> DataFrame:
+def score_posts(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Emotion predicted by a saved sentence model for every cleaned English post."""
     t = Tables(spark, root)
-    model, _ = _trained_sentence_model(spark, t)
+    model, _ = _trained_sentence_model(spark, t, model_path)
     posts = L.prepare_posts(t.messages, t.language_words).select("key", F.col("value"))
     return TR.predict(model, posts.withColumn("sentence", F.col("value")), ["key", "value"])
 
 
-def label_model_agreement(spark: SparkSession, root: str) -> DataFrame:
+def label_model_agreement(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """How often the sentence model agrees with the emoji labels, per emotion."""
     t = Tables(spark, root)
-    model, _ = _trained_sentence_model(spark, t)
+    model, _ = _trained_sentence_model(spark, t, model_path)
     labelled = L.label_posts(t.messages, t.lexicon, t.language_words)
     scored = TR.predict(model, labelled.select("sentence", canonical_emotion(F.col("emotion")).alias("emotion")),
                         ["emotion"])

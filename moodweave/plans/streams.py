@@ -2,11 +2,12 @@
 
 Each job reads ``post_messages.parquet`` of the folder as a file stream, runs
 until it has caught up (``availableNow``), and returns what its sink holds.
-Sinks and checkpoints live in a fresh folder under the session's shared
-checkpoint folder, so a rerun with the same folder resumes instead of
-repeating. Windowed jobs then ``drain``: one heartbeat past the last event
+Sinks and checkpoints live in the ``work`` folder; a later call with the same
+folder resumes there and reads only new files. Without one, each call starts afresh in a
+new folder under the session's shared checkpoint folder. Windowed jobs then ``drain``: one heartbeat past the last event
 time closes the remaining windows, and a second run on the same checkpoint
-emits them.
+emits them. Messages that reach a resumed windowed job with a time before that heartbeat's
+watermark are late and not counted.
 """
 
 from __future__ import annotations
@@ -73,9 +74,9 @@ def _votes(spark: SparkSession, root: str, beats: str) -> DataFrame:
     return SL.tumbling_votes(matched, SL.heartbeat_stream(spark, beats), time_col="msg_time")
 
 
-def tumbling_votes(spark: SparkSession, root: str) -> DataFrame:
+def tumbling_votes(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Votes per post and 5-second window, each group emitted once its window closes."""
-    work = new_work_dir(spark, "tumbling_votes")
+    work = work or new_work_dir(spark, "tumbling_votes")
 
     def build(beats: str) -> DataFrame:
         v = _votes(spark, root, beats)
@@ -84,9 +85,9 @@ def tumbling_votes(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(_windowed(spark, root, work, build))
 
 
-def label_posts_stream(spark: SparkSession, root: str) -> DataFrame:
+def label_posts_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Keyed JSON labels published by the continuous labelling job."""
-    work = new_work_dir(spark, "label_posts_stream")
+    work = work or new_work_dir(spark, "label_posts_stream")
     return spark.read.parquet(_label_topic(spark, root, work))
 
 
@@ -96,18 +97,18 @@ def _label_topic(spark: SparkSession, root: str, work: str) -> str:
     return _windowed(spark, root, work, build)
 
 
-def emotion_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+def emotion_counts_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Labelled groups per 5-second window and emotion, appended once per closed window."""
-    work = new_work_dir(spark, "emotion_counts_stream")
+    work = work or new_work_dir(spark, "emotion_counts_stream")
 
     def build(beats: str) -> DataFrame:
         return SL.emotion_counts(SL.labelled_groups(_votes(spark, root, beats)))
     return spark.read.parquet(_windowed(spark, root, work, build))
 
 
-def archive_labels(spark: SparkSession, root: str) -> DataFrame:
+def archive_labels(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Label topic archived as JSON lines (at most 1,000 per file), read back."""
-    work = new_work_dir(spark, "archive_labels")
+    work = work or new_work_dir(spark, "archive_labels")
     topic = _label_topic(spark, root, f"{work}/labels")
     archive = f"{work}/archive"
     values = spark.readStream.schema("key string, value string").parquet(topic).select("value")
@@ -115,33 +116,34 @@ def archive_labels(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).json(archive)
 
 
-def stamp_time(spark: SparkSession, root: str) -> DataFrame:
+def stamp_time(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Each streamed message stamped with its micro-batch's processing time."""
-    work = new_work_dir(spark, "stamp_time")
+    work = work or new_work_dir(spark, "stamp_time")
     stamped = SL.stamp_time(_messages(spark, root)).select(*MESSAGE_KEY, "eventTime")
     _run(stamped, f"{work}/sink", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/sink")
 
 
-def read_post_stream(spark: SparkSession, root: str) -> DataFrame:
+def read_post_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Every streamed message decoded into a typed post."""
-    work = new_work_dir(spark, "read_post_stream")
+    work = work or new_work_dir(spark, "read_post_stream")
     _run(M.decode_posts(_messages(spark, root)), f"{work}/sink", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/sink")
 
 
-def malformed_messages_stream(spark: SparkSession, root: str) -> DataFrame:
+def malformed_messages_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Undecodable messages diverted to their own sink with a reason."""
-    work = new_work_dir(spark, "malformed_messages_stream")
+    work = work or new_work_dir(spark, "malformed_messages_stream")
     _run(SL.quarantine(_messages(spark, root)), f"{work}/sink", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/sink")
 
 
-def score_posts_stream(spark: SparkSession, root: str) -> DataFrame:
+def score_posts_stream(spark: SparkSession, root: str, work: str | None = None,
+                       model_path: str | None = None) -> DataFrame:
     """Saved sentence model applied to the stream of cleaned English posts."""
     t = Tables(spark, root)
-    work = new_work_dir(spark, "score_posts_stream")
-    model, _ = _trained_sentence_model(spark, t)
+    work = work or new_work_dir(spark, "score_posts_stream")
+    model, _ = _trained_sentence_model(spark, t, model_path)
     posts = L.prepare_posts(_messages(spark, root), t.language_words)
     scored = TR.predict(model, posts.withColumn("sentence", F.col("value")), ["key", "value"])
     _run(scored, f"{work}/sink", f"{work}/checkpoint")

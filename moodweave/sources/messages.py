@@ -17,7 +17,7 @@ def parse_envelope(value: Column) -> Column:
     type is null without affecting its neighbours; a null value, or one that
     is not a JSON object, gives a null ``payload``.
     """
-    return F.from_json(utf8_text(value), POST_SCHEMA)
+    return F.from_json(utf8_text(value), POST_SCHEMA, {"allowSingleQuotes": "false"})
 
 
 def with_payload(messages: DataFrame, value_col: str = "value") -> DataFrame:
