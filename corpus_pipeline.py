@@ -32,14 +32,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first document of each group of near duplicates: five-word shingles, 80 % in common.
 
-    Rows that are equal in id and text are one document. Documents without a word stay.
+    Rows that are equal in id and text are one document. Documents without a word stay. Groups are told apart
+    by their texts, so documents with a null or repeated id are only dropped for a near copy.
     """
     key = unused_name(docs, "row_key")
     groups = near_duplicates(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(
-        F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("a"),
-        F.when(F.col("n_shingles") == 0, F.col("doc_id")).alias("b")).agg(F.min("text_id").alias("text_id"))
-    first = first.select(F.xxhash64(F.coalesce("a", "b"), "text_id").alias(key)).distinct()
+    first = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+             .groupBy("text_component", "component_id").agg(F.min("text_id").alias("text_id"))
+             .select(F.xxhash64("component_id", "text_id").alias(key)))
     keyed = docs.withColumn(key, F.xxhash64(F.col("doc_id"), F.xxhash64("text")))
     return keyed.join(first, key, "left_semi").dropDuplicates([key]).drop(key)
 

@@ -137,8 +137,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Group documents whose sets of word shingles have a Jaccard similarity of at least ``percent``.
 
     Returns one row per input row: the id, ``text_id`` (equal for equal texts),
-    ``n_shingles``, and ``component_id``, the smallest id that can be reached
-    over links. Words are runs of characters other than ASCII white space, with A-Z
+    ``n_shingles``, ``component_id``, the smallest id that can be reached
+    over links, and ``text_component``, the smallest ``text_id`` that can be reached. Only the latter tells
+    groups apart where ids are null or repeated. Words are runs of characters other than ASCII white space, with A-Z
     in lower case. Documents without a word are linked with nothing. Repeated rows
     and equal texts share a component; a null id never names one unless all ids of
     the component are null. Other columns are ignored.
@@ -158,10 +159,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ids = ids.join(groups.withColumnRenamed("id", "text_id"), "text_id", "left")
     ids = ids.withColumn("component", F.coalesce("component", "text_id"))
     lowest = ids.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = ids.join(lowest, "component").select("text_id", "component_id")
+    named = ids.join(lowest, "component").select("text_id", "component", "component_id")
     return (signed.select("id", "text_id", "n_shingles").join(named, "text_id", "left")
             .select(F.col("id").alias(id_col), "text_id", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")))
+                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
+                    F.coalesce("component", "text_id").alias("text_component")))
 
 
 def _links(docs: DataFrame, text_col: str, texts: DataFrame, width: int, percent: int, trees: int) -> DataFrame:
