@@ -107,9 +107,10 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode each document to subword ids."""
+    """Encode each document to subword ids, and fingerprint the text that decoding them gives back."""
     ids = encode_documents(read_documents(spark, root), tokenizer_path("piece_bpe_32k.model", tokenizer_dir))
-    return ids.select("doc_id", F.size("ids").alias("n_pieces"), "ids")
+    return ids.select("doc_id", F.size("ids").alias("n_pieces"), "ids",
+                      F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), "intact")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

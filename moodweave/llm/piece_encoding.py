@@ -13,6 +13,7 @@ from array import array
 from functools import lru_cache
 from itertools import compress
 from operator import not_
+from typing import TYPE_CHECKING
 
 import ahocorasick
 import numpy as np
@@ -20,33 +21,55 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodweave.functions.plan import compute_once
 from moodweave.llm.tables import strings
 
+if TYPE_CHECKING:
+    from sentencepiece import SentencePieceProcessor
+
 # Pieces never hold a space after another character, so a text can be cut there.
 _UNIT = re.compile(r" *[^ ]+| +")
 COMMIT_EVERY = 256
 MEMO_UNITS = 300_000
 
 
-class PieceCodec:
+class PieceDecoder:
+    """Decoder for the bytes of each piece. It needs none of the encoder's tables, so it takes little memory."""
+
+    def __init__(self, raw: list[bytes]) -> None:
+        self.raw = raw
+
+    def decode(self, ids: list[int] | np.ndarray) -> str:
+        """The text that the ids stand for."""
+        return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")[1:]
+
+
+def _piece_bytes(model: SentencePieceProcessor) -> list[bytes]:
+    """What each id stands for; nothing for control, unknown and unused ones."""
+    raw = [b""] * model.get_piece_size()
+    for i in range(len(raw)):
+        piece = model.id_to_piece(i)
+        if model.is_byte(i):
+            raw[i] = bytes([int(piece[3:5], 16)])
+        elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
+            raw[i] = piece.replace("▁", " ").encode()
+    return raw
+
+
+class PieceCodec(PieceDecoder):
     """Encoder and decoder for one model file."""
 
     def __init__(self, model_file: str) -> None:
         from sentencepiece import SentencePieceProcessor
         model = SentencePieceProcessor(model_file=model_file)
-        size = model.get_piece_size()
+        super().__init__(_piece_bytes(model))
         self.bytes = [-1] * 256
         self.ids: dict[str, int] = {}
-        self.raw = [b""] * size
-        for i in range(size):
-            piece = model.id_to_piece(i)
+        for i, raw in enumerate(self.raw):
             if model.is_byte(i):
-                self.bytes[int(piece[3:5], 16)] = i
-                self.raw[i] = bytes([int(piece[3:5], 16)])
-            elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
-                text = piece.replace("▁", " ")
-                self.ids[text] = i
-                self.raw[i] = text.encode()
+                self.bytes[raw[0]] = i
+            elif raw:
+                self.ids[raw.decode()] = i
         order = sorted(self.ids, key=lambda text: (-model.get_score(self.ids[text]), self.ids[text]))
         self.rank = {text: place for place, text in enumerate(order) if len(text) > 1}
         self.longest = max(map(len, self.ids), default=1)
@@ -157,10 +180,6 @@ class PieceCodec:
             found[i] = memo[unit]
         return b"".join(found)
 
-    def decode(self, ids: list[int] | np.ndarray) -> str:
-        """The text that the ids stand for."""
-        return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")[1:]
-
 
 @lru_cache(maxsize=2)
 def codec(model_file: str) -> PieceCodec:
@@ -168,6 +187,13 @@ def codec(model_file: str) -> PieceCodec:
     return PieceCodec(model_file)
 
 
+@lru_cache(maxsize=2)
+def decoder(model_file: str) -> PieceDecoder:
+    """The decoder of a model file, kept for the life of the process."""
+    from sentencepiece import SentencePieceProcessor
+    return PieceDecoder(_piece_bytes(SentencePieceProcessor(model_file=model_file)))
+
+
 def encoded(text: Column | str, model_file: str) -> Column:
     """Ids of a text column as ``array<int>``; empty for null and empty texts."""
     def encode(texts: pa.Array) -> pa.Array:
@@ -181,16 +207,23 @@ def encoded(text: Column | str, model_file: str) -> Column:
 def decoded(ids: Column | str, model_file: str) -> Column:
     """The texts of a column of ids; null for null."""
     def decode(rows: pa.Array) -> pa.Array:
-        model = codec(model_file)
-        return pa.array([model.decode(row.values.to_numpy(zero_copy_only=False).tolist()) if row.is_valid else None
-                         for row in rows], pa.string())
+        model = decoder(model_file)
+        # Few texts exist as Python strings at a time, so that a batch of long ones isn't held twice.
+        parts = [pa.array([model.decode(row.values.to_numpy(zero_copy_only=False).tolist()) if row.is_valid else None
+                           for row in rows[at:at + 64]], pa.string()) for at in range(0, len(rows), 64)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
     return F.arrow_udf(decode, "string")(ids)
 
 
 def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: the id and ``ids``, the encoding of its whole text.
+    """One row per input row: the id, ``ids``, the encoding of its whole text, ``decoded``, the text that these ids
+    stand for, and ``intact``, whether that is the input. A null text counts as empty.
 
     The ids are those of the SentencePiece library, except that a literal U+2581, which that library
-    turns into a space, is spelled in bytes, so that decoding gives back every text. Other columns are ignored.
+    turns into a space, is spelled in bytes, so that decoding gives back every text that is valid UTF-8. Other
+    columns are ignored.
     """
-    return docs.select(F.col(id_col), encoded(F.col(text_col), model_file).alias("ids"))
+    texts = docs.select(F.col(id_col), F.col(text_col).alias("_text"))
+    ids = compute_once(texts, ids=encoded(F.col("_text"), model_file))
+    back = ids.withColumn("decoded", decoded("ids", model_file))
+    return back.select(id_col, "ids", "decoded", (F.col("decoded") == F.coalesce("_text", F.lit(""))).alias("intact"))
