@@ -31,6 +31,8 @@ SETTLE_EVERY = 4
 MAX_DEPTH = 8
 # Trees of the first batch; the later ones only look for links between the groups that it found.
 FIRST_TREES = 4
+# Share of the pairs at the threshold that each of the two sketch tests may miss.
+MISS_RATE = 1e-6
 _random = np.random.RandomState(7)
 _FACTOR = (_random.randint(1, 2 ** 31 - 1, SKETCHED) * 2 + 1).astype(np.uint32)[:, None]
 _OFFSET = _random.randint(1, 2 ** 31 - 1, SKETCHED).astype(np.uint32)[:, None]
@@ -90,15 +92,23 @@ def _overlap(width: int):
     return overlap
 
 
+def _least_agreeing(tokens: int, share: float) -> int:
+    """The count of agreeing tokens that at most ``MISS_RATE`` of pairs stay below, if each agrees with chance ``share``."""
+    count, below = 0, 0.0
+    while True:
+        below += math.comb(tokens, count) * share ** count * (1 - share) ** (tokens - count)
+        if below > MISS_RATE:
+            return count
+        count += 1
+
+
 def _alike(percent: int) -> Column:
     """Whether two rows ``a`` and ``b`` can be similar, by set size and by their sketches.
 
-    The sketch holds two bits of each minwise token. The bound lies 3.7 standard
-    deviations below what a pair at the threshold agrees on, so that about one such
-    pair in ten thousand is missed, and pairs above it far more rarely.
+    The sketch holds two bits of each minwise token. At most ``MISS_RATE`` of the pairs
+    at the threshold are missed, and pairs above it far more rarely.
     """
-    share = (1 + 3 * percent / 100) / 4
-    least = SKETCHED * share - 3.7 * math.sqrt(SKETCHED * share * (1 - share))
+    least = _least_agreeing(SKETCHED, (1 + 3 * percent / 100) / 4)
     half = len(_SKETCH) // 2
     differ = [F.bit_count((F.col(f"a.s{i}").bitwiseXOR(F.col(f"b.s{i}")))
                           .bitwiseOR(F.col(f"a.s{i + half}").bitwiseXOR(F.col(f"b.s{i + half}")))) for i in range(half)]
@@ -108,9 +118,12 @@ def _alike(percent: int) -> Column:
 
 
 def _maybe_alike(percent: int) -> Column:
-    """A cheaper test by set size and one bit of 256 tokens, for rows that known links don't join yet."""
-    share, bits = (1 + percent / 100) / 2, 64 * len(_QUICK)
-    least = bits * share - 4 * math.sqrt(bits * share * (1 - share))
+    """A cheaper test by set size and one bit of 256 tokens, for rows that known links don't join yet.
+
+    It misses at most ``MISS_RATE`` of the pairs at the threshold, too.
+    """
+    bits = 64 * len(_QUICK)
+    least = _least_agreeing(bits, (1 + percent / 100) / 2)
     differ = [F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))) for name in _QUICK]
     sizes = [F.col("a.n_shingles"), F.col("b.n_shingles")]
     return ((F.col("a.component") != F.col("b.component"))
@@ -144,8 +157,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     and equal texts share a component; a null id never names one unless all ids of
     the component are null. Other columns are ignored.
 
-    A pair at the threshold is missed with a probability below one in ten
-    thousand at 24 trees; more alike pairs, and pairs that a third text joins, more rarely.
+    A pair at the threshold is missed by the sketches with a probability of at most two in a million. 24 trees
+    miss it with less than one in ten thousand if its nodes are small within five levels, and with up to two in a
+    thousand if all eight are needed; more alike pairs, and pairs that a third text joins, are missed more rarely.
     """
     signed = (docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_id"),
                           _signatures(shingle_words)(F.col(text_col)).alias("s"))
