@@ -2,10 +2,13 @@
 
 An item that occurs with at most ``k`` edits has at least one of its ``k + 1`` pieces unchanged. One
 automaton over the pieces of all items reads each text once; only stretches around its hits are compared.
+Short items are searched for as they are, between word boundaries.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 
@@ -17,8 +20,11 @@ from pyspark.sql import functions as F
 from moodweave.llm.tables import strings
 
 ERROR_PERCENT = 6
+# Items below this length must occur unchanged and as whole words.
 MIN_CHARS = 32
 BLOCK_CHARS = 8_000_000
+# Scripts without spaces between words: Thai to Myanmar, Khmer, Kana and Han.
+_UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3005-\u31ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 
 
 def normalized(text: str) -> str:
@@ -26,6 +32,15 @@ def normalized(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def _in_word(char: str) -> bool:
+    return (char == "_" or unicodedata.category(char)[0] in "LMN") and not _UNSPACED.match(char)
+
+
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word of the text goes on across the start or the end of a stretch."""
+    return not any(0 < at < len(text) and _in_word(text[at - 1]) and _in_word(text[at]) for at in (start, end))
+
+
 def pieces(item: str, budget: int) -> Iterator[tuple[int, str]]:
     """Offset and text of ``budget + 1`` pieces of nearly equal length."""
     cuts = [len(item) * i // (budget + 1) for i in range(budget + 2)]
@@ -62,7 +77,7 @@ class PassageFinder:
 
     def __init__(self, items: tuple[str, ...], percent: int) -> None:
         self.items = items
-        self.budgets = [len(item) * percent // 100 for item in items]
+        self.budgets = [len(item) * percent // 100 if len(item) >= MIN_CHARS else 0 for item in items]
         found: dict[str, list[tuple[int, int]]] = {}
         for number, item in enumerate(items):
             for offset, piece in pieces(item, self.budgets[number]):
@@ -75,8 +90,13 @@ class PassageFinder:
     def search(self, text: str) -> dict[int, int]:
         """Number of each item found in the normalized text, with its smallest distance."""
         stretches: dict[int, list[list[int]]] = {}
+        found: dict[int, int] = {}
         for last, (length, owners) in self.automaton.iter(text):
             for number, offset in owners:
+                if len(self.items[number]) < MIN_CHARS:
+                    if number not in found and whole_words(text, last + 1 - length, last + 1):
+                        found[number] = 0
+                    continue
                 start = last + 1 - length - offset - self.budgets[number]
                 end = start + len(self.items[number]) + 2 * self.budgets[number]
                 known = stretches.setdefault(number, [])
@@ -84,7 +104,6 @@ class PassageFinder:
                     known[-1] = [min(start, known[-1][0]), max(end, known[-1][1])]
                 else:
                     known.append([start, end])
-        found = {}
         for number, known in stretches.items():
             item = self.items[number]
             if any(text.find(item, max(a, 0), b) >= 0 for a, b in known):
@@ -109,7 +128,7 @@ def _blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple
     count = total // BLOCK_CHARS + 1
     for block in range(count):
         rows = texts.where(F.pmod(F.xxhash64("item", "text"), F.lit(count)) == block).distinct().collect()
-        yield sorted((row.item, clean) for row in rows if len(clean := normalized(row.text)) >= MIN_CHARS)
+        yield sorted((row.item, clean) for row in rows if (clean := normalized(row.text)))
 
 
 def _matches(text: Column, block: list[tuple[str, str]], percent: int) -> Column:
@@ -129,8 +148,8 @@ def passage_matches(text: Column | str, items: DataFrame, id_col: str = "item_id
 
     An item occurs if some stretch of the text can be turned into it by at most
     ``percent`` edits per hundred of its characters, after lower-casing and joining white space. Items
-    shorter than ``MIN_CHARS`` characters are too common to prove anything and never occur. Items are read in blocks
-    of about ``BLOCK_CHARS`` characters, so any number of them is searched for with bounded memory.
+    shorter than ``MIN_CHARS`` characters must occur without an edit and as whole words. Items without text
+    never occur. Items are read in blocks of about ``BLOCK_CHARS`` characters, so any number of them is searched for with bounded memory.
     """
     column = F.col(text) if isinstance(text, str) else text
     parts = [_matches(column, block, percent) for block in _blocks(items, id_col, text_col) if block]
