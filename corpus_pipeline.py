@@ -22,9 +22,15 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a letter and those in which no language stands out."""
+    """Drop documents without a letter and those in which no language stands out.
+
+    Without any labelled text there is no language to tell apart, so all documents with a letter stay.
+    """
+    model = train_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     guess = unused_name(docs, "guess")
-    judged = docs.withColumn(guess, predicted_language(F.col("text"), train_language_model(docs)))
+    judged = docs.withColumn(guess, predicted_language(F.col("text"), model))
     known = (F.col(guess)["lang"] != UNKNOWN) & (F.col(guess)["score"] >= MIN_LANGUAGE_SCORE)
     return judged.where(known).drop(guess)
 

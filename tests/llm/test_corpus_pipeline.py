@@ -22,3 +22,10 @@ def test_unrelated_texts_stay_under_null_and_repeated_ids(spark):
     kept = [tuple(row) for row in corpus_pipeline.keep_one_of_each_group(spark, table, "").collect()]
     assert len([row for row in kept if row[1] in copies]) == 1
     assert sorted((row for row in kept if row[1] not in copies), key=str) == sorted(rows + odd, key=str)
+
+
+def test_documents_with_a_letter_stay_without_any_language_label(spark):
+    table = spark.createDataFrame([(1, "some words", None), (2, "слово", None), (3, "12 !", "en"), (4, "", None), (5, None, "en")],
+                                  "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, table, "")
+    assert kept.columns == table.columns and sorted(row.doc_id for row in kept.collect()) == [1, 2]
