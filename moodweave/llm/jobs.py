@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from moodweave.llm import credentials, personal_data
 from moodweave.llm.decontamination import find_benchmark_passages
+from moodweave.llm.fill_in_middle import fill_in_middle, restored_text
 from moodweave.llm.language_id import identify_language, train_language_model
+from moodweave.llm.main_text import extract_main_text
 from moodweave.llm.near_duplicates import near_duplicates
 from moodweave.llm.piece_encoding import encode_documents
 from moodweave.llm.quality_rules import judge_quality, train_quality_rules
@@ -116,3 +118,15 @@ def document_pieces(spark: SparkSession, root: str, tokenizer_dir: str | None =
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every benchmark item that occurs in a document, with the document's id and the number of edits."""
     return find_benchmark_passages(read_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(spark.read.parquet(f"{root}/pages.parquet"))
+
+
+def middle_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint the fill-in-the-middle example of each document, and the text that can be rebuilt from it."""
+    made = fill_in_middle(read_documents(spark, root))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(restored_text(F.col("output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"))
