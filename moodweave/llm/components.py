@@ -5,22 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodweave.llm.tables import materialize
+from moodweave.llm.tables import WorkTables
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Label each linked id with the smallest id it can reach.
+def connected_components(links: DataFrame, work: WorkTables | None = None) -> DataFrame:
+    """Label each linked id with the smallest id it can reach; that smallest id itself has no row.
 
     ``links`` has two columns of one ordered type, in either order and with
     repeats allowed; the result has ``id`` and ``component``. Each pass hangs
     every id below the smallest neighbour it knows, so the number of passes
     grows with the logarithm of the component size. Aggregations combine before
     the shuffle and joins can be split, so an id with very many links is no
-    bottleneck. An empty table gives an empty result.
+    bottleneck. An empty table gives an empty result. The result is a table of ``work``.
     """
+    work = work or WorkTables(links.sparkSession)
     a, b = (F.col(c) for c in links.columns)
-    edges = links.where(a != b).select(F.greatest(a, b).alias("id"), F.least(a, b).alias("component")).distinct()
-    edges, state = materialize(edges, "links"), None
+    edges = work.write(links.where(a != b).select(F.greatest(a, b).alias("id"), F.least(a, b).alias("component")).distinct(), "links")
     while True:
         both = edges.union(edges.select("component", "id"))
         lowest = both.groupBy("id").agg(F.min("component").alias("low"))
@@ -29,8 +29,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = lifted.groupBy("id").agg(F.min("component").alias("low"))
         hung = (lifted.join(lowest, "id").where("component <> low").select("component", "low")
                 .union(lowest).distinct().toDF("id", "component"))
-        edges = materialize(hung, "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("id", "component") % 1_000_003)).first()
-        if now == state:
+        before, edges = edges, work.write(hung, "links")
+        # Both tables have distinct rows, so they are equal if none of either is missing in the other.
+        same = edges.count() == before.count() and edges.join(before, ["id", "component"], "left_anti").isEmpty()
+        work.drop(before)
+        if same:
             return edges
-        state = now

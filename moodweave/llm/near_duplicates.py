@@ -3,9 +3,9 @@
 Every distinct text gets a signature of minwise tokens. Several independent
 trees branch the texts by the tokens at coordinates that each tree node picks at
 random. Nodes with few texts are compared exhaustively; larger ones branch again.
-A node that no branching can make small holds texts that are alike: once links
-to its first text have joined them into one component, there is nothing left
-to find in it. Candidate pairs are confirmed on their full shingle sets.
+Only texts that known links don't join yet are compared, so a large node is easy once links to a few of its
+texts have joined most of it. Trees are added until every text has been compared in enough of them. Candidate pairs
+are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -20,18 +20,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodweave.llm.components import connected_components
-from moodweave.llm.tables import materialize
+from moodweave.llm.tables import WorkTables
 from moodweave.llm.word_hashes import hash_windows, hash_words, text_blocks
 
 # Minwise tokens per text: all of them enter the sketch, the first ones are branched by.
 SKETCHED, COORDINATES = 512, 64
-NODE_LIMIT = 64
+# A node is compared exhaustively if its texts meet at most so many others on average that known links don't join to them;
+# twice as many on each further level, where fewer texts are left.
+NODE_LIMIT = 256
+# Texts of a larger node that all others in it are compared with; one on the first level.
+CENTERS = 32
 BROADCAST_IDS = 1_000_000
-SETTLE_EVERY = 4
-MAX_DEPTH = 8
-# Trees of the first batch; the later ones only look for links between the groups that it found.
-FIRST_TREES = 4
-# Share of the pairs at the threshold that each of the two sketch tests may miss.
+MAX_DEPTH = 6
+# Share of the pairs at the threshold that each of the two sketch tests, and the trees of an easy text, may miss.
 MISS_RATE = 1e-6
 _random = np.random.RandomState(7)
 _FACTOR = (_random.randint(1, 2 ** 31 - 1, SKETCHED) * 2 + 1).astype(np.uint32)[:, None]
@@ -157,149 +158,152 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     and equal texts share a component; a null id never names one unless all ids of
     the component are null. Other columns are ignored.
 
-    A pair at the threshold is missed by the sketches with a probability of at most two in a million. 24 trees
-    miss it with less than one in ten thousand if its nodes are small within five levels, and with up to two in a
-    thousand if all eight are needed; more alike pairs, and pairs that a third text joins, are missed more rarely.
+    A pair at the threshold is missed by each of the two sketches and by the trees with a probability of at most one in a million. Only
+    pairs whose every token is frequent are missed by the trees more often: with up to two in a thousand if all levels of
+    all ``trees`` are needed. More alike pairs, and pairs that a third text joins, are missed more rarely.
     """
+    work = WorkTables(docs.sparkSession)
     signed = (docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_id"),
                           _signatures(shingle_words)(F.col(text_col)).alias("s"))
               .select("id", "text_id", "s.*"))
-    signed = materialize(signed, "signatures")
-    texts = signed.where("n_shingles > 0").drop("id").dropDuplicates(["text_id"])
-    texts = materialize(texts, "texts")
-    links = _links(docs, text_col, texts, shingle_words, percent, trees)
-    groups = connected_components(links)
-    ids = signed.where("n_shingles > 0").groupBy("text_id").agg(F.min("id").alias("first_id"))
+    signed = work.write(signed, "signatures")
+    texts = work.write(signed.where("n_shingles > 0").drop("id").dropDuplicates(["text_id"]), "texts")
+    rows = work.write(signed.select("id", "text_id", "n_shingles"), "rows")
+    work.drop(signed)
+    bodies = docs.select(F.xxhash64(F.col(text_col)).alias("text_id"), F.col(text_col).alias("body"))
+    groups = _Search(work, bodies, texts, shingle_words, percent).run(trees)
+    work.drop(texts)
+    ids = rows.where("n_shingles > 0").groupBy("text_id").agg(F.min("id").alias("first_id"))
     ids = ids.join(groups.withColumnRenamed("id", "text_id"), "text_id", "left")
     ids = ids.withColumn("component", F.coalesce("component", "text_id"))
     lowest = ids.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = ids.join(lowest, "component").select("text_id", "component", "component_id")
-    return (signed.select("id", "text_id", "n_shingles").join(named, "text_id", "left")
+    return (rows.join(named, "text_id", "left")
             .select(F.col("id").alias(id_col), "text_id", "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
                     F.coalesce("component", "text_id").alias("text_component")))
 
 
-def _links(docs: DataFrame, text_col: str, texts: DataFrame, width: int, percent: int, trees: int) -> DataFrame:
-    """Confirmed links between distinct texts, enough of them to connect every component.
+class _Search:
+    """Joins distinct texts into components, tree by tree.
 
-    The first trees join most texts of a large group, so that the others don't find its pairs again and again.
-    """
-    bodies = docs.select(F.xxhash64(F.col(text_col)).alias("text_id"), F.col(text_col).alias("body"))
-    links, mixed = _tree_links(bodies, texts, range(min(FIRST_TREES, trees)), None, width, percent)
-    left = [mixed]
-    if trees > FIRST_TREES:
-        links, mixed = _tree_links(bodies, texts, range(FIRST_TREES, trees), links, width, percent)
-        left.append(mixed)
-    left = [nodes for nodes in left if nodes is not None]
-    if not left:
-        return links
-    groups = connected_components(links)
-    large = _unsettled(reduce(DataFrame.unionByName, left), groups)
-    return _confirmed(_strays(large, groups, texts.drop("tokens"), percent), bodies, links, width, percent)
-
-
-def _tree_links(bodies: DataFrame, texts: DataFrame, trees: range, links: DataFrame | None, width: int,
-                percent: int) -> tuple[DataFrame, DataFrame | None]:
-    """The given links and those that some trees find between the groups that they leave apart.
-
-    The second result holds the nodes that no branching could make small or settle, if there are any.
+    ``groups`` holds the component of every text that a confirmed link joins to a smaller id.
     """
-    sketches = texts.drop("tokens")
-    groups = None if links is None else connected_components(links)
-    root = F.explode(F.sequence(F.lit(trees.start), F.lit(trees.stop - 1)))
-    members = (texts.select("text_id", "tokens", root.alias("tree"))
-               .select("text_id", _child(F.col("tree"), F.col("tree")).alias("node")))
-    pairs = []
-    for depth in range(1, MAX_DEPTH + 1):
-        sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("text_id").alias("first")).where("size > 1")
-        narrow = _named(texts.select("text_id", "n_shingles", *_QUICK), groups)
-        nodes = materialize(members.join(sizes, "node").join(narrow, "text_id"), "nodes")
-        small = nodes.where(F.col("size") <= NODE_LIMIT)
-        large = nodes.where(F.col("size") > NODE_LIMIT)
-        if depth == 1 and groups is not None:
-            large = _unsettled(large, groups)
-        pairs.append(_node_pairs(small, small, F.col("a.text_id") < F.col("b.text_id"), percent))
-        done = large.isEmpty()
-        if done or depth % SETTLE_EVERY == 0:
-            pairs.append(_node_pairs(large, large.where("text_id = first"), F.lit(True), percent))
-            found = _sketched(_apart(reduce(DataFrame.union, pairs).distinct(), groups), sketches, percent)
-            links, pairs = _confirmed(found, bodies, links, width, percent), []
-            if done:
-                return links, None
-            groups = connected_components(links)
-            large = _unsettled(large, groups)
+
+    def __init__(self, work: WorkTables, bodies: DataFrame, texts: DataFrame, width: int, percent: int) -> None:
+        self.work, self.bodies, self.texts, self.width, self.percent = work, bodies, texts, width, percent
+        # Pairs that were compared in full and aren't similar enough.
+        self.unlike: list[DataFrame] = []
+        self.groups = connected_components(texts.select("text_id", F.col("text_id").alias("other")).where(F.lit(False)), work)
+
+    def run(self, trees: int) -> DataFrame:
+        """One tree first, which joins most texts of large groups, then as many as an easy text needs, then all.
+
+        A pair at the threshold shares each token with a chance of ``percent``. So a text has met nearly all of its partners once its
+        first node was small in ``needed`` trees, and the later trees do without it.
+        """
+        needed = math.ceil(math.log(MISS_RATE) / math.log(1 - self.percent / 100)) if self.percent < 100 else 1
+        texts, hard, start = self.texts, None, 0
+        while start < trees:
+            stop = min(trees, needed if start else 1) if start < 2 else trees
+            large = self._grow(texts, range(start, stop))
+            known = large if hard is None else hard.union(large)
+            counts = self.work.write(known.groupBy("text_id").agg(F.sum("n").alias("n")), "hard")
+            self.work.drop(hard, large)
+            hard, start = counts, stop
+            if stop >= needed:
+                open_ids = hard.where(stop - F.col("n") < needed).select("text_id")
+                left = self.work.write(texts.join(open_ids, "text_id", "left_semi"), "texts")
+                if texts is not self.texts:
+                    self.work.drop(texts)
+                texts = left
+                if texts.isEmpty():
+                    break
+        self.work.drop(hard, *self.unlike)
+        if texts is not self.texts:
+            self.work.drop(texts)
+        return self.groups
+
+    def _grow(self, texts: DataFrame, trees: range) -> DataFrame:
+        """Look for links in some trees; returns in how many of them each text's first node was large."""
+        tree = F.explode(F.sequence(F.lit(trees.start), F.lit(trees.stop - 1)))
+        members = (texts.select("text_id", "tokens", tree.alias("tree"))
+                   .select("text_id", _child(F.col("tree"), F.col("tree")).alias("node")))
+        hard = large = None
+        for depth in range(1, MAX_DEPTH + 1):
+            nodes = self.work.write(self._mixed(members, depth).join(texts.select("text_id", "n_shingles", *_QUICK), "text_id"), "nodes")
+            self.work.drop(large)
+            easy = F.lit(True) if depth == MAX_DEPTH else F.col("easy")
+            small, large = nodes.where(easy), nodes.where(~easy)
+            if hard is None:
+                hard = self.work.write(large.groupBy("text_id").agg(F.count(F.lit(1)).alias("n")), "hard")
+            pairs = _node_pairs(small, small, F.col("a.text_id") < F.col("b.text_id"), self.percent)
+            chosen = F.pmod(F.xxhash64("text_id", F.lit(depth)), F.col("size")) < min(8 ** (depth - 1), CENTERS)
+            centers = large.where(chosen | (F.col("text_id") == F.col("first")))
+            self._join(pairs.union(_node_pairs(large, centers, F.col("a.text_id") != F.col("b.text_id"), self.percent)))
+            large = self.work.write(large.select("text_id", "node"), "large")
+            self.work.drop(nodes)
             if large.isEmpty():
-                return links, None
-        members = (large.select("text_id", "node").join(texts.select("text_id", "tokens"), "text_id")
-                   .withColumn("coordinate", F.explode(_branch(F.col("node"), percent)))
-                   .select("text_id", _child(F.col("node"), F.col("coordinate")).alias("node")))
-    return links, large
+                break
+            # Known links can have made a node easy. It stays as it is; the others branch.
+            known = self._mixed(large, depth).join(texts.select("text_id", "tokens"), "text_id")
+            branches = (known.where(~F.col("easy")).withColumn("coordinate", F.explode(_branch(F.col("node"), self.percent)))
+                        .select("text_id", _child(F.col("node"), F.col("coordinate")).alias("node")))
+            members = known.where("easy").select("text_id", "node").union(branches)
+        self.work.drop(large)
+        return hard
+
+    def _mixed(self, members: DataFrame, depth: int) -> DataFrame:
+        """The members of nodes with several components, their own ``component``, the node's ``size`` and ``first`` text, and whether it is ``easy``."""
+        named = (members.join(self.groups.withColumnRenamed("id", "text_id"), "text_id", "left")
+                 .withColumn("component", F.coalesce("component", "text_id")))
+        parts = named.groupBy("node", "component").agg(F.count(F.lit(1)).cast("double").alias("n"), F.min("text_id").alias("first"))
+        sizes = parts.groupBy("node").agg(F.sum("n").cast("bigint").alias("size"), F.sum(F.col("n") * F.col("n")).alias("joined"),
+                                          F.count(F.lit(1)).alias("components"), F.min("first").alias("first"))
+        apart = (F.col("size").cast("double") * F.col("size") - F.col("joined")) / 2
+        mixed = sizes.where("components > 1").select("node", "size", "first", (apart <= NODE_LIMIT * 2 ** (depth - 1) * F.col("size")).alias("easy"))
+        return named.join(mixed, "node")
+
+    def _join(self, pairs: DataFrame) -> None:
+        """Join the components of those pairs that are similar: by their whole sketches first, then by their shingle sets.
+
+        Only texts that occur in a pair are moved; up to ``BROADCAST_IDS`` of their ids are sent to the scan to find them.
+        """
+        sketches = self.texts.drop("tokens")
+        sides = [sketches.select(F.col("text_id").alias(f"{side}_id"), F.struct(*sketches.columns).alias(side)) for side in "ab"]
+        # Written first, so that a pair that many trees find again is looked up once.
+        met = self.work.write(pairs.distinct(), "met")
+        new = met.join(reduce(DataFrame.union, self.unlike), ["a", "b"], "left_anti") if self.unlike else met
+        alike = new.toDF("a_id", "b_id").join(sides[0], "a_id").join(sides[1], "b_id").where(_alike(self.percent))
+        found = self.work.write(alike.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")), "pairs")
+        wanted = self.work.write(found.select("a").union(found.select("b")).distinct().toDF("text_id"), "wanted")
+        count = wanted.count()
+        if count:
+            ids = F.broadcast(wanted) if count <= BROADCAST_IDS else wanted
+            texts = self.bodies.join(ids, "text_id", "left_semi").dropDuplicates(["text_id"])
+            overlap = _overlap(self.width)(F.col("left"), F.col("right"))
+            links = (found.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
+                     .select("a", "b", overlap.alias("o")).where(100 * F.col("o.common") >= self.percent * F.col("o.total")))
+            links = self.work.write(links.select("a", "b"), "links")
+            self.unlike.append(self.work.write(found.join(links, ["a", "b"], "left_anti"), "unlike"))
+            if not links.isEmpty():
+                self._merge(links)
+            self.work.drop(links)
+        self.work.drop(met, found, wanted)
+
+    def _merge(self, links: DataFrame) -> None:
+        """Add links: the components at their ends are joined, which takes far fewer rows than all links so far."""
+        known = self.groups
+        ends = (links.join(known.toDF("a", "ga"), "a", "left").join(known.toDF("b", "gb"), "b", "left")
+                .select(F.coalesce("ga", "a").alias("a"), F.coalesce("gb", "b").alias("b")))
+        joined = connected_components(ends, self.work)
+        moved = (known.join(joined.toDF("component", "to"), "component", "left")
+                 .select("id", F.coalesce("to", "component").alias("component")))
+        self.groups = self.work.write(moved.union(joined), "groups")
+        self.work.drop(known, joined)
 
 
 def _node_pairs(left: DataFrame, right: DataFrame, once: Column, percent: int) -> DataFrame:
     """Pairs of texts that share a node and may be alike."""
     return left.alias("a").join(right.alias("b"), (F.col("a.node") == F.col("b.node")) & once
                                 & _maybe_alike(percent)).select(_pair())
-
-
-def _named(texts: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Add the component that known links put each text in; a text without links is its own."""
-    if groups is None:
-        return texts.withColumn("component", F.col("text_id"))
-    named = texts.join(groups.withColumnRenamed("id", "text_id"), "text_id", "left")
-    return named.withColumn("component", F.coalesce("component", "text_id"))
-
-
-def _sketched(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sketches are alike."""
-    sides = [F.struct(*sketches.columns).alias(side) for side in "ab"]
-    left, right = (sketches.select(F.col("text_id").alias(f"{side}_id"), column) for side, column in zip("ab", sides))
-    joined = pairs.toDF("a_id", "b_id").join(left, "a_id").join(right, "b_id").where(_alike(percent))
-    return materialize(joined.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")), "pairs")
-
-
-def _strays(large: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """What branching can't tell apart: texts outside their node's main component, with all of it and with each other."""
-    strays = large.where("component <> main").select("text_id", "main", "component").distinct()
-    mains = strays.select("main").distinct()
-    members = groups.toDF("text_id", "main").union(large.where("text_id = main").select("text_id", "main"))
-    others = members.join(mains, "main").select("text_id", "main", F.col("main").alias("component"))
-    others = others.union(strays).distinct()
-    left, right = (side.join(sketches, "text_id") for side in (strays, others))
-    found = left.alias("a").join(right.alias("b"), (F.col("a.main") == F.col("b.main"))
-                                 & (F.col("a.component") != F.col("b.component")) & _alike(percent)).select(_pair())
-    return materialize(found.distinct(), "pairs")
-
-
-def _apart(pairs: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """The pairs that known links don't join yet."""
-    if groups is None:
-        return pairs
-    named = pairs.join(groups.toDF("a", "ga"), "a", "left").join(groups.toDF("b", "gb"), "b", "left")
-    apart = named.where(F.coalesce("ga", "a") != F.coalesce("gb", "b")).select("a", "b")
-    return materialize(apart, "pairs")
-
-
-def _confirmed(pairs: DataFrame, bodies: DataFrame, links: DataFrame | None, width: int, percent: int) -> DataFrame:
-    """Known links and those of the pairs whose full shingle sets are similar enough.
-
-    Only texts that occur in a pair are moved; up to ``BROADCAST_IDS`` of their ids are sent to the scan to find them.
-    """
-    wanted = materialize(pairs.select("a").union(pairs.select("b")).distinct().toDF("text_id"), "wanted")
-    few = wanted.count() <= BROADCAST_IDS
-    texts = bodies.join(F.broadcast(wanted) if few else wanted, "text_id", "left_semi").dropDuplicates(["text_id"])
-    overlap = _overlap(width)(F.col("left"), F.col("right"))
-    new = (pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-           .select("a", "b", overlap.alias("o")).where(100 * F.col("o.common") >= percent * F.col("o.total"))
-           .select("a", "b"))
-    return materialize(new if links is None else links.union(new), "links")
-
-
-def _unsettled(large: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members of the nodes that still hold several components, with their own and the node's first text's."""
-    named = _named(large.drop("component", "main"), groups)
-    mixed = (named.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                       F.max(F.when(F.col("text_id") == F.col("first"), F.col("component"))).alias("main"))
-             .where("low <> high").select("node", "main"))
-    return materialize(named.join(mixed, "node"), "nodes")

@@ -17,9 +17,30 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared folder and read it back, so that later steps don't repeat its work."""
-    path = f"{new_work_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return WorkTables(df.sparkSession).write(df, name)
+
+
+class WorkTables:
+    """Intermediate tables of one job in the shared folder, deleted once nothing reads them any more."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.paths: dict[int, tuple[DataFrame, str]] = {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a table and read it back."""
+        path = f"{new_work_dir(self.spark, name)}/table"
+        df.write.parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self.paths[id(table)] = table, path
+        return table
+
+    def drop(self, *tables: DataFrame | None) -> None:
+        """Delete tables that ``write`` returned; others are left alone. No unfinished plan may still read them."""
+        for table in tables:
+            if id(table) in self.paths:
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(self.paths.pop(id(table))[1]).getParent()
+                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def strings(texts: pa.Array) -> Iterator[str]:
