@@ -30,7 +30,8 @@ if TYPE_CHECKING:
 # Pieces never hold a space after another character, so a text can be cut there.
 _UNIT = re.compile(r" *[^ ]+| +")
 COMMIT_EVERY = 256
-MEMO_UNITS = 300_000
+# Words and borders remembered by a worker; it lives on after the encoding, so this bounds what later steps have to share with it.
+MEMO_UNITS = 60_000
 
 
 class PieceDecoder:

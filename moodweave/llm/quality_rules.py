@@ -143,8 +143,9 @@ def train_quality_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
     chosen = (labels.where(F.col(id_col).isNotNull() & F.col(quality_col).isNotNull())
               .select(F.col(id_col).alias("label_id"), (F.col(quality_col) == 0).alias("low")).distinct()
               .orderBy(F.xxhash64("label_id"), "label_id", "low").limit(max_labelled))
-    labelled = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("label_id"), "left_semi")
-    shares = with_statistics(labelled, id_col, text_col).select("id", *(feature(name).alias(name) for name in FEATURES))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    labelled = texts.join(F.broadcast(chosen), F.col("id") == F.col("label_id"), "left_semi")
+    shares = with_statistics(labelled, "id", "text").select("id", *(feature(name).alias(name) for name in FEATURES))
     rows = sorted(shares.join(F.broadcast(chosen), F.col("id") == F.col("label_id")).collect(), key=lambda r: tuple(r))
     return learn_rules([row.asDict() for row in rows], [row.low for row in rows])
 
