@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodweave.llm.decontamination import passage_matches
+from moodweave.llm.decontamination import without_benchmark_passages
 from moodweave.llm.expressions import let
 from moodweave.llm.jobs import tokenizer_path
 from moodweave.llm.language_id import UNKNOWN, predicted_language, train_language_model
 from moodweave.llm.near_duplicates import near_duplicates
 from moodweave.llm.personal_data import masked, personal_spans, train_span_classifier
 from moodweave.llm.piece_encoding import encoded
-from moodweave.llm.tables import materialize, read_documents, unused_name
+from moodweave.llm.tables import WorkTables, read_documents, unused_name
 
 MIN_LANGUAGE_SCORE = 0.4
 
@@ -51,22 +51,25 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a passage of the ``benchmark`` table."""
-    found = unused_name(docs, "found")
-    items = spark.read.parquet(f"{root}/benchmark.parquet")
-    return docs.withColumn(found, passage_matches("text", items)).where(F.size(found) == 0).drop(found)
+    """Drop documents that hold a passage of the ``benchmark`` table; null and empty texts stay."""
+    return without_benchmark_passages(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace personal data by its kind in angle brackets, and count the characters anew."""
+    """Replace personal data by its kind in angle brackets, and count the characters anew where the table has a count.
+
+    Null and empty texts stay as they are.
+    """
     classifier = train_span_classifier(docs)
     text = let(personal_spans(F.col("text"), classifier), lambda spans: masked(F.col("text"), spans))
     clean = docs.withColumn("text", text)
+    if "n_chars" not in docs.columns:
+        return clean
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace each text by its subword ids."""
+    """Replace each text by its subword ids; null and empty texts have none."""
     ids = encoded(F.col("text"), tokenizer_path("piece_bpe_32k.model"))
     return docs.select("doc_id", "lang", "source", ids.alias("ids"))
 
@@ -82,7 +85,8 @@ STAGES = [
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the documents of a folder; the result has one row of ids per document that is left."""
-    docs = read_documents(spark, root)
+    docs, work = read_documents(spark, root), WorkTables(spark)
     for name, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, root), name.replace(" ", "-"))
+        before, docs = docs, work.write(stage(spark, docs, root), name.replace(" ", "-"))
+        work.drop(before)
     return STAGES[-1][1](spark, docs, root)
