@@ -14,7 +14,7 @@ from pyspark.ml.feature import IDF, HashingTF, SQLTransformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,11 +60,31 @@ def sentence_pipeline(sentence_col: str = "sentence", num_features: int = 1 << 1
     ])
 
 
-class TokenFeatures(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+LOOKUP_TABLES = ("lemmas", "vectors")
+
+
+class TokenFeaturesWriter(DefaultParamsWriter):
+    """Saves the stage together with its tables, so that its directory holds all that it needs."""
+
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        for name in LOOKUP_TABLES:
+            table = self.sparkSession.read.parquet(f"{self.instance.getOrDefault('folder')}/{name}")
+            table.write.parquet(f"{path}/{name}")
+
+
+class TokenFeaturesReader(DefaultParamsReader):
+    """Restores the stage with the tables of the directory that it is read from."""
+
+    def load(self, path: str) -> TokenFeatures:
+        stage = super().load(path)
+        return stage._set(folder=path)
+
+
+class TokenFeatures(Transformer, HasInputCol, HasOutputCol, MLReadable, MLWritable):
     """Sentence -> mean word vector of its cleaned lemmas, as an ML vector.
 
-    The lemma and vector tables are kept as Parquet in ``folder``, which a saved
-    pipeline refers to.
+    The lemma and vector tables are kept as Parquet in ``folder``; a saved stage has its own copy.
     """
 
     stopWords = Param(Params._dummy(), "stopWords", "words removed regardless of case",
@@ -78,6 +98,13 @@ class TokenFeatures(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadabl
         self._setDefault(stopWords=[])
         self._set(**self._input_kwargs)
 
+    def write(self) -> TokenFeaturesWriter:
+        return TokenFeaturesWriter(self)
+
+    @classmethod
+    def read(cls) -> TokenFeaturesReader:
+        return TokenFeaturesReader(cls)
+
     @classmethod
     def from_tables(cls, stop: list[str], lemma_forms: DataFrame, word_vectors: DataFrame, folder: str,
                     inputCol: str = "sentence", outputCol: str = "features") -> "TokenFeatures":
@@ -88,7 +115,7 @@ class TokenFeatures(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadabl
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         lemmas, vectors = (dataset.sparkSession.read.parquet(f"{self.getOrDefault('folder')}/{name}")
-                           for name in ("lemmas", "vectors"))
+                           for name in LOOKUP_TABLES)
         pooled = FT.pool_vectors(dataset, self.getInputCol(), self.getOrDefault("stopWords"), lemmas, vectors, "_pooled")
         return pooled.withColumn(self.getOutputCol(), array_to_vector(F.col("_pooled"))).drop("_pooled")
 

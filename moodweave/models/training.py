@@ -104,3 +104,24 @@ def evaluate(model: PipelineModel, test_rows: DataFrame, on_unknown: str = "fail
     return per_label.agg(F.sum("n").cast("bigint").alias("n_rows"),
                          (F.sum("hits") / F.sum("n")).alias("accuracy"),
                          (F.max("n") / F.sum("n")).alias("majority_rate"))
+
+
+def compare(models: dict[str, PipelineModel], rows: DataFrame, id_col: str = "line_id") -> DataFrame:
+    """Two models on the same labelled rows: hits, accuracy, and the rows that only one of them gets right.
+
+    ``rows`` have a unique id, a ``sentence`` and an ``emotion`` with aliases resolved.
+    """
+    (one, first), (other, second) = models.items()
+    truth = rows.select(id_col, "emotion")
+    scored = [predict(model, rows.select(id_col, "sentence"), [id_col]).withColumnRenamed("prediction", name)
+              for name, model in (("_one", first), ("_other", second))]
+    hits = (truth.join(scored[0], id_col).join(scored[1], id_col)
+            .select(F.coalesce(F.col("_one") == F.col("emotion"), F.lit(False)).alias("one"),
+                    F.coalesce(F.col("_other") == F.col("emotion"), F.lit(False)).alias("other")))
+    totals = hits.agg(F.count(F.lit(1)).alias("n"), *(F.count_if(condition).alias(name) for name, condition in (
+        ("one", F.col("one")), ("other", F.col("other")), ("only_one", F.col("one") & ~F.col("other")),
+        ("only_other", F.col("other") & ~F.col("one")))))
+    lines = F.array(*(F.struct(F.lit(label).alias("model"), F.col("n").alias("n_rows"), F.col(name).alias("correct"),
+                               F.try_divide(F.col(name), F.col("n")).alias("accuracy"), F.col(f"only_{name}").alias("only_correct"))
+                      for label, name in ((one, "one"), (other, "other"))))
+    return totals.select(F.inline(lines))

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodweave.functions.emoji import (EMOTICONS, VOTING_EMOJI, emoji_codepoints, extract_emoji,
                                        has_code_point_in)
+from moodweave.functions.plan import compute_once
 from moodweave.functions.text import CLEANING_RULES, clean_text, sanitize_sentence
 from moodweave.functions.votes import INVALID, plurality_vote
 from moodweave.operators.language import detect_language
@@ -64,9 +65,12 @@ def lexicon_side(lexicon: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
 
     Beyond the bound the join falls back to a shuffle join, planned by Spark.
     """
-    lex = read_lexicon(lexicon)
-    n = lex.limit(limit + 1).count()
-    return F.broadcast(lex) if n <= limit else lex
+    return broadcast_if_small(read_lexicon(lexicon), limit)
+
+
+def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """The table, marked for broadcast if it has at most ``limit`` rows."""
+    return F.broadcast(table) if table.limit(limit + 1).count() <= limit else table
 
 
 def join_lexicon(coded_posts: DataFrame, lexicon: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -90,22 +94,41 @@ def vote(collected: DataFrame) -> DataFrame:
     return collected.withColumn("label", plurality_vote(F.col("votes")))
 
 
-def count_votes(joined: DataFrame) -> DataFrame:
-    """Per distinct post: ``votes``, the ``emotions`` voted for, and the ``first`` and ``last`` of the leading ones.
+def tally_votes(posts: DataFrame, lexicon: DataFrame, extra_keys: Sequence[str] = (), ranges: Sequence[tuple[int, int]] = EMOTICONS) -> DataFrame:
+    """One row per distinct post, nulls equal: ``copies``, ``votes``, the ``emotions`` voted for, and the ``first`` and ``last`` leading one.
 
-    Votes are counted before the shuffle, so a post that is repeated very often stays small.
+    Equal posts are counted before anything else. Each casts the votes of all its copies, so the text is shuffled once, and a
+    post that is repeated very often stays small. Posts without an emoticon, or whose emoji the lexicon lacks, have no votes.
+    ``lexicon`` is the result of ``lexicon_side``; its further columns split the votes, and ``extra_keys`` the posts.
     """
-    counts = joined.groupBy(*POST_KEYS, "emotion").agg(F.count("emotion").alias("n"))
-    return counts.groupBy(*POST_KEYS).agg(
-        F.sum("n").alias("votes"), F.count("emotion").alias("emotions"),
+    keys, sides = [*POST_KEYS, *extra_keys], [c for c in lexicon.columns if c not in ("codepoint", "emotion")]
+    distinct = posts.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+    codes = F.when(has_code_point_in(F.col("value"), ranges), emoji_codepoints(extract_emoji(F.col("value"))))
+    coded = distinct.select(*keys, "copies", F.explode_outer(codes).alias("codepoint"))
+    counts = (coded.join(lexicon, "codepoint", "left").groupBy(*keys, *sides, "emotion")
+              .agg(F.max("copies").alias("copies"), F.coalesce(F.sum(F.when(F.col("emotion").isNotNull(), F.col("copies"))), F.lit(0)).alias("n")))
+    return counts.groupBy(*keys, *sides).agg(
+        F.max("copies").alias("copies"), F.sum("n").alias("votes"), F.count("emotion").alias("emotions"),
         F.min(F.struct((-F.col("n")).alias("n"), "emotion")).getField("emotion").alias("first"),
         F.max(F.struct("n", "emotion")).getField("emotion").alias("last"))
 
 
-def elect(joined: DataFrame) -> DataFrame:
-    """The label of each distinct post, as ``vote`` gives it to the collected votes."""
-    decided = (F.col("votes") == 1) | (F.col("emotions") < F.col("votes"))
-    return count_votes(joined).select(*POST_KEYS, F.when(decided, F.col("first")).otherwise(F.lit(INVALID)).alias("label"))
+def tally_outcome() -> Column:
+    """How the vote of a row of ``tally_votes`` ended: no_vote, single, plurality, tie or invalid."""
+    return (F.when(F.col("votes") == 0, "no_vote").when(F.col("votes") == 1, "single")
+            .when(F.col("emotions") == F.col("votes"), INVALID)
+            .when(F.col("first") == F.col("last"), "plurality").otherwise("tie"))
+
+
+def tally_label() -> Column:
+    """The emotion that a row of ``tally_votes`` elects; null without votes or if they are invalid."""
+    return F.when((F.col("votes") == 1) | (F.col("emotions") < F.col("votes")), F.col("first"))
+
+
+def elect(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The label of each distinct post with a vote, as ``vote`` gives it to the collected votes."""
+    voted = tally_votes(posts, lexicon_side(lexicon)).where("votes > 0")
+    return voted.select(*POST_KEYS, F.coalesce(tally_label(), F.lit(INVALID)).alias("label"))
 
 
 def filter_decided(voted: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -136,18 +159,55 @@ def label_posts(messages: DataFrame, lexicon: DataFrame, words_to_langs: Mapping
     scoring, which is safe because cleaning never adds code points.
     """
     prepared = prepare_posts(messages, words_to_langs, lang, require_in_raw=EMOTICONS)
-    joined = join_lexicon(with_codes(filter_has_emoticon(prepared)), lexicon)
-    return labelled_records(filter_decided(elect(joined)))
+    return labelled_records(filter_decided(elect(filter_has_emoticon(prepared), lexicon)))
 
 
 def vote_outcomes(emoticon_posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Groups of emoticon posts (as in ``collect_votes``) counted by how their vote ended.
+    """Distinct emoticon posts counted by how their vote ended."""
+    return (tally_votes(emoticon_posts, lexicon_side(lexicon)).groupBy(tally_outcome().alias("outcome"))
+            .agg(F.count(F.lit(1)).alias("groups")))
+
+
+def labelling_funnel(messages: DataFrame, lexicon: DataFrame, words_to_langs: Mapping[str, Sequence[str]], lang: str = "en") -> DataFrame:
+    """Messages by the step that loses them: no_text, other_language, no_emoticon, no_vote, invalid, or labelled at last.
 
-    A left join keeps posts whose emoji match no lexicon row; they end as no_vote.
+    A group of equal posts passes its outcome to all its messages by their number, so the log is read once and never joined to itself.
+    """
+    p = F.col("payload")
+    posts = with_payload(messages).select(
+        p["Id"].cast("string").alias("key"), p["CreatedAt"].cast("string").alias("CreatedAt"),
+        p["User"]["Location"].alias("Location"), p["Text"].alias("text"))
+    cleaned = detect_language(posts, "text", words_to_langs).withColumn("value", clean_text(F.col("text")))
+    lost = (F.when(F.col("text").isNull(), "no_text").when(F.col("language") != lang, "other_language")
+            .when(~has_code_point_in(F.col("value"), EMOTICONS), "no_emoticon"))
+    fated = compute_once(cleaned.select("key", "CreatedAt", "Location", "value", "language", "text"), lost=lost)
+    groups = fated.select("lost", *(F.when(F.col("lost").isNull(), F.col(c)).alias(c) for c in POST_KEYS))
+    tallied = tally_votes(groups, lexicon_side(lexicon), ["lost"])
+    outcome = tally_outcome()
+    fate = F.coalesce("lost", F.when(outcome.isin("no_vote", INVALID), outcome).otherwise("labelled"))
+    fates = ("no_text", "other_language", "no_emoticon", "no_vote", INVALID, "labelled")
+    none = messages.sparkSession.createDataFrame([(name, 0) for name in fates], "fate string, copies bigint")
+    return (tallied.select(fate.alias("fate"), "copies").union(none).groupBy("fate").agg(F.sum("copies").alias("messages")))
+
+
+def lexicon_change(posts: DataFrame, lexicon: DataFrame, revised: DataFrame) -> DataFrame:
+    """Distinct emoticon posts by their label under two lexicons; both elections count the votes of one pass."""
+    both = (read_lexicon(lexicon).withColumn("side", F.lit("old")).unionByName(read_lexicon(revised).withColumn("side", F.lit("new"))))
+    tallied = tally_votes(posts, broadcast_if_small(both)).withColumn("label", tally_label())
+    labels = tallied.groupBy(*POST_KEYS).agg(*(F.max(F.when(F.col("side") == side, F.col("label"))).alias(f"{side}_emotion")
+                                               for side in ("old", "new")))
+    return labels.groupBy("old_emotion", "new_emotion").agg(F.count(F.lit(1)).alias("posts"))
+
+
+def lexicon_candidates(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """For each emoji that the lexicon lacks, the most frequent label of the posts it appears in, and that label's share.
+
+    A distinct post counts once for each of its emoji. Ties go to the emotion first in code-point order.
     """
-    exploded = with_codes(emoticon_posts).select(*POST_KEYS, F.explode_outer("codes").alias("codepoint"))
-    votes = count_votes(exploded.join(lexicon_side(lexicon), "codepoint", "left"))
-    outcome = (F.when(F.col("votes") == 0, "no_vote").when(F.col("votes") == 1, "single")
-               .when(F.col("emotions") == F.col("votes"), INVALID)
-               .when(F.col("first") == F.col("last"), "plurality").otherwise("tie"))
-    return votes.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("groups"))
+    decided = tally_votes(posts, lexicon_side(lexicon)).select(tally_label().alias("label"), "value").where("label IS NOT NULL")
+    codes = with_codes(decided).select("label", F.explode("codes").alias("codepoint"))
+    counts = codes.groupBy("codepoint", "label").agg(F.count(F.lit(1)).alias("n"))
+    known = broadcast_if_small(read_lexicon(lexicon).select("codepoint").distinct())
+    best = F.min(F.struct((-F.col("n")).alias("n"), "label"))
+    return (counts.join(known, "codepoint", "left_anti").groupBy("codepoint").agg(F.sum("n").alias("posts"), best.alias("best"))
+            .select("codepoint", "posts", F.col("best.label").alias("emotion"), (-F.col("best.n") / F.col("posts")).alias("share")))

@@ -7,35 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodweave.functions.plan import compute_once
-from moodweave.functions.text import utf8_text
-
-INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-
-
-def _kind(v: Column, path: str) -> Column:
-    """Variant type name of the value at ``path`` (e.g. OBJECT<...>, STRING, BIGINT), or null."""
-    return F.schema_of_variant(F.variant_get(v, path, "variant"))
+from moodweave.sources.messages import message_fault, with_envelope
 
 
 def with_malformed_reason(messages: DataFrame, value_col: str = "value", out_col: str = "reason") -> DataFrame:
-    """Add the first reason a message cannot yield a post, or null when it can.
-
-    null_value, not_json (not a JSON object once read as UTF-8), no_payload,
-    no_text (no string Text field, matched with case) and bad_id (Id missing,
-    null or not a 64-bit integer). The message is parsed once into a variant
-    and the field types are read from it.
-    """
-    parsed = compute_once(messages, _v=F.try_parse_json(utf8_text(F.col(value_col))))
-    v = F.col("_v")
-    kinds = compute_once(parsed, _top=F.schema_of_variant(v), _payload=_kind(v, "$.payload"),
-                         _text=_kind(v, "$.payload.Text"), _id=_kind(v, "$.payload.Id"))
-    reason = (F.when(F.col(value_col).isNull(), F.lit("null_value"))
-              .when(v.isNull() | ~F.col("_top").startswith("OBJECT"), F.lit("not_json"))
-              .when(F.col("_payload").isNull() | ~F.col("_payload").startswith("OBJECT"), F.lit("no_payload"))
-              .when(F.coalesce(F.col("_text") != F.lit("STRING"), F.lit(True)), F.lit("no_text"))
-              .when(F.coalesce(~F.col("_id").isin(INTEGER_KINDS), F.lit(True)), F.lit("bad_id")))
-    return kinds.withColumn(out_col, reason).drop("_v", "_top", "_payload", "_text", "_id")
+    """Add the first reason a message cannot yield a post, or null when it can. The message is parsed once."""
+    return with_envelope(messages, value_col).withColumn(out_col, message_fault(F.col(value_col), F.col("envelope"))).drop("envelope")
 
 
 def malformed_messages(messages: DataFrame, keep: Sequence[str] = ("msg_partition", "msg_offset", "msg_time")) -> DataFrame:

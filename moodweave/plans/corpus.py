@@ -13,11 +13,6 @@ from moodweave.plans.inputs import Tables
 from moodweave.sources import corpus as S
 
 
-def read_corpus(spark: SparkSession, root: str, split: str = "train") -> DataFrame:
-    """One split as stored, with rows unfit for training flagged invalid."""
-    return S.read_corpus(Tables(spark, root).corpus, split)
-
-
 def union_corpora(spark: SparkSession, root: str) -> DataFrame:
     """Training split followed by the validation split, duplicates kept."""
     c = Tables(spark, root).corpus.select("line_id", "split", "sentence", "emotion")

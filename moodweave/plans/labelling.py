@@ -13,8 +13,9 @@ from moodweave.operators import messages as G
 from moodweave.operators.language import detect_language
 from moodweave.plans.inputs import Tables
 from moodweave.sources import messages as M
-from moodweave.session import shared_dir
-from moodweave.sources.reference import read_lexicon
+from moodweave.session import new_work_dir, shared_dir
+from moodweave.sources.quarantine import faulty_lexicon_rows, write_quarantine
+from moodweave.sources.reference import read_lexicon_file, unambiguous_rows, write_lexicon_file
 
 KEY = ["msg_partition", "msg_offset"]
 
@@ -122,11 +123,6 @@ def emoji_codepoints(spark: SparkSession, root: str) -> DataFrame:
     return d.select(*KEY, E.emoji_codepoints(E.extract_emoji(F.col("Text"))).alias("codepoints"))
 
 
-def read_lexicon_job(spark: SparkSession, root: str) -> DataFrame:
-    """Complete lexicon rows, repeats kept."""
-    return read_lexicon(Tables(spark, root).lexicon)
-
-
 def lexicon_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Code points listed more than once, and whether their rows disagree."""
     lex = Tables(spark, root).lexicon.where(F.col("codepoint").isNotNull())
@@ -154,12 +150,13 @@ def collect_votes(spark: SparkSession, root: str) -> DataFrame:
 
 def plurality_vote(spark: SparkSession, root: str) -> DataFrame:
     """Plurality label (or invalid) per distinct post."""
-    return L.elect(join_lexicon(spark, root))
+    t = Tables(spark, root)
+    return L.elect(_emoticon_posts(t), t.lexicon)
 
 
 def filter_decided(spark: SparkSession, root: str) -> DataFrame:
     """Decided posts as labelled records, not yet sanitised."""
-    return L.filter_decided(L.elect(join_lexicon(spark, root)))
+    return L.filter_decided(plurality_vote(spark, root))
 
 
 def label_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -179,6 +176,33 @@ def vote_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return L.vote_outcomes(_emoticon_posts(t), t.lexicon)
 
 
+def labelling_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """How many messages each step of the labelling job loses."""
+    t = Tables(spark, root)
+    return L.labelling_funnel(t.messages, t.lexicon, t.language_words)
+
+
+def lexicon_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Suggested emotion of each emoji that the lexicon lacks, from the labels of its posts."""
+    t = Tables(spark, root)
+    return L.lexicon_candidates(_emoticon_posts(t), t.lexicon)
+
+
+def lexicon_change_impact(spark: SparkSession, root: str, lexicon_file: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Posts by their label under the current lexicon and under the one of a comma-separated file, before it goes live.
+
+    Lines of the file with a missing field are set aside in ``quarantine``. Without a file, one is made
+    from the current lexicon, without the emoji that have several emotions and without repeated rows.
+    """
+    t = Tables(spark, root)
+    if lexicon_file is None:
+        lexicon_file = f"{new_work_dir(spark, 'lexicon')}/file"
+        write_lexicon_file(unambiguous_rows(t.lexicon), lexicon_file)
+    revised = read_lexicon_file(spark, lexicon_file)
+    write_quarantine(faulty_lexicon_rows(revised, "lexicon_file"), quarantine or new_work_dir(spark, "quarantine"))
+    return L.lexicon_change(_emoticon_posts(t), t.lexicon, revised)
+
+
 # Reports over labelled posts -------------------------------------------------
 
 def emotion_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -270,11 +294,6 @@ def explode_hashtags(spark: SparkSession, root: str) -> DataFrame:
     return G.explode_hashtags(_decoded(Tables(spark, root)))
 
 
-def malformed_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Messages that cannot yield a post, with the first reason."""
-    return G.malformed_messages(Tables(spark, root).messages)
-
-
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Post ids delivered more than once."""
     t = Tables(spark, root)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodweave.functions.labels import canonical_emotion, label_id
+from moodweave.functions.text import sanitize_sentence
 from moodweave.models import features as FT
 from moodweave.models import stages as ST
 from moodweave.models import training as TR
@@ -21,6 +22,7 @@ from moodweave.plans.inputs import Tables
 from moodweave.session import new_work_dir
 from moodweave.sources import archive as AR
 from moodweave.sources import corpus as S
+from moodweave.sources.quarantine import faulty_archive_lines, write_quarantine
 
 log = logging.getLogger("moodweave.jobs")
 
@@ -112,6 +114,49 @@ def _trained_sentence_model(spark: SparkSession, t: Tables, path: str | None = N
     return TR.load_model(path), path
 
 
+def compare_models(spark: SparkSession, root: str, token_path: str | None = None, sentence_path: str | None = None) -> DataFrame:
+    """A saved token model next to a saved sentence model on the valid test rows; a missing one is trained first."""
+    t = Tables(spark, root)
+    if token_path is None:
+        token_path = TR.save_model(fit_token_model(t)[0], _model_prefix(spark, "token_model"))
+    sentence_model, _ = _trained_sentence_model(spark, t, sentence_path)
+    test = _valid_test(t.corpus).withColumn("emotion", canonical_emotion(F.col("emotion")))
+    return TR.compare({"token": TR.load_model(token_path), "sentence": sentence_model}, test)
+
+
+def emotion_for_every_post(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """One emotion for each distinct English post: what its emoji elect, or else what a saved sentence model predicts."""
+    t = Tables(spark, root)
+    model, _ = _trained_sentence_model(spark, t, model_path)
+    tallied = L.tally_votes(L.prepare_posts(t.messages, t.language_words), L.lexicon_side(t.lexicon))
+    posts = tallied.select(*L.POST_KEYS, sanitize_sentence(F.col("value")).alias("sentence"), canonical_emotion(L.tally_label()).alias("label"))
+    scored = TR.predict(model, posts.withColumnRenamed("label", "elected"), [*L.POST_KEYS, "sentence", "elected"])
+    return scored.select(*L.POST_KEYS, "sentence", F.coalesce("elected", "prediction").alias("emotion"),
+                         F.when(F.col("elected").isNull(), "model").otherwise("emoji").alias("source"))
+
+
+def train_with_archive(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """The sentence model trained on the curated corpus alone and with the archived emoji labels added, on the same test rows.
+
+    Both models are saved. Archive lines without a record are set aside in ``quarantine``.
+    """
+    t = Tables(spark, root)
+    write_quarantine(faulty_archive_lines(t.archive), quarantine or new_work_dir(spark, "quarantine"))
+    corpus = S.training_rows(t.corpus).select("sentence", "label")
+    archived = AR.read_label_archive(AR.first_copies(t.archive))
+    fit = S.row_fault(F.col("sentence"), F.col("emotion")).isNull()
+    both = corpus.union(archived.where(fit).select("sentence", label_id(F.col("emotion"))))
+    test, results = _valid_test(t.corpus).select("sentence", "emotion"), []
+    for name, rows in (("corpus", corpus), ("corpus_and_archive", both)):
+        model, report = fit_sentence_model(t, rows)
+        path = TR.save_model(model, _model_prefix(spark, f"sentence_model_{name}"))
+        log.info("model of %s saved to %s", name, path)
+        n_train = report.train_rows + report.validation_rows
+        results.append(TR.evaluate(TR.load_model(path), test).select(
+            F.lit(name).alias("training_set"), F.lit(n_train).cast("bigint").alias("n_train"), "n_rows", "accuracy", "majority_rate"))
+    return results[0].union(results[1])
+
+
 def save_model(spark: SparkSession, root: str) -> DataFrame:
     """Train the sentence model and save it under a prefix plus epoch milliseconds."""
     _, path = _trained_sentence_model(spark, Tables(spark, root))

@@ -150,11 +150,6 @@ def score_posts_stream(spark: SparkSession, root: str, work: str | None = None,
     return spark.read.parquet(f"{work}/sink")
 
 
-def read_label_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Archived label records (flat or wrapped) as a labelled corpus."""
-    return AR.read_label_archive(Tables(spark, root).archive)
-
-
 def archive_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Exactly-once view of the label archive."""
     return AR.first_copies(Tables(spark, root).archive)

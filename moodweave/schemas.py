@@ -4,27 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-USER_SCHEMA = T.StructType([
-    T.StructField("Id", T.LongType()),
-    T.StructField("timestamp", T.TimestampType()),
-    T.StructField("Name", T.StringType()),
-    T.StructField("ScreenName", T.StringType()),
-    T.StructField("Location", T.StringType()),
-])
-
-HASHTAG_SCHEMA = T.StructType([T.StructField("Text", T.StringType())])
-
-PAYLOAD_SCHEMA = T.StructType([
-    T.StructField("CreatedAt", T.LongType()),
-    T.StructField("Id", T.LongType()),
-    T.StructField("Text", T.StringType()),
-    T.StructField("User", USER_SCHEMA),
-    T.StructField("HashtagEntities", T.ArrayType(HASHTAG_SCHEMA)),
-])
-
-# The envelope of one raw post message. Extra fields in the JSON are ignored.
-POST_SCHEMA = T.StructType([T.StructField("payload", PAYLOAD_SCHEMA)])
-
 # Columns of the raw message log (one row per message read from the input topic).
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("msg_partition", T.IntegerType()),

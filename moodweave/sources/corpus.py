@@ -16,19 +16,21 @@ def read_corpus_file(spark, path: str, sep: str = ";") -> DataFrame:
     return spark.read.csv(path, schema=CORPUS_SCHEMA, sep=sep, header=False)
 
 
+def row_fault(sentence: Column, emotion: Column, aliases: Mapping[str, str] = LABEL_ALIASES) -> Column:
+    """Why a line is unfit for training: ``bad_sentence`` (null, empty or only spaces), else ``bad_label``; null if it is fit."""
+    return (F.when(~is_valid_sentence(sentence), F.lit("bad_sentence"))
+            .when(~is_valid_label(emotion, aliases), F.lit("bad_label")))
+
+
 def read_corpus(corpus: DataFrame, split: str, aliases: Mapping[str, str] = LABEL_ALIASES) -> DataFrame:
     """One split, values as stored, with ``valid`` marking rows fit for training."""
     return (corpus.where(F.col("split") == split)
-            .select("line_id", "sentence", "emotion",
-                    (is_valid_sentence(F.col("sentence")) & is_valid_label(F.col("emotion"), aliases))
-                    .alias("valid")))
+            .select("line_id", "sentence", "emotion", row_fault(F.col("sentence"), F.col("emotion"), aliases).isNull().alias("valid")))
 
 
 def corpus_rejects(corpus: DataFrame, aliases: Mapping[str, str] = LABEL_ALIASES) -> DataFrame:
-    """Invalid rows per split and reason (blank_sentence, else bad_label)."""
-    reason = (F.when(~is_valid_sentence(F.col("sentence")), F.lit("blank_sentence"))
-              .when(~is_valid_label(F.col("emotion"), aliases), F.lit("bad_label")))
-    return (corpus.select("split", reason.alias("reason")).where(F.col("reason").isNotNull())
+    """Invalid rows per split and reason."""
+    return (corpus.select("split", row_fault(F.col("sentence"), F.col("emotion"), aliases).alias("reason")).where(F.col("reason").isNotNull())
             .groupBy("split", "reason").agg(F.count(F.lit(1)).alias("lines")))
 
 

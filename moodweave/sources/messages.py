@@ -5,19 +5,49 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodweave.functions.plan import compute_once
+from moodweave.functions.json import json_object, json_string
+from moodweave.functions.plan import compute_once, let
 from moodweave.functions.text import utf8_text
-from moodweave.schemas import POST_SCHEMA
+
+
+# Strings are read as variants first, since numbers and objects would turn into strings otherwise.
+ENVELOPE = ("payload:struct<CreatedAt:bigint,Id:bigint,Text:variant,User:struct<Id:bigint,timestamp:variant,Name:variant,ScreenName:variant,"
+            "Location:variant>,HashtagEntities:array<struct<Text:variant>>>,")
 
 
 def parse_envelope(value: Column) -> Column:
-    """Message bytes -> the typed envelope struct.
+    """Message bytes -> the typed envelope struct, parsed once.
 
     Invalid UTF-8 becomes U+FFFD first. A field whose JSON value has the wrong
-    type is null without affecting its neighbours; a null value, or one that
-    is not a JSON object, gives a null ``payload``.
+    type is null without affecting its neighbours. A null value, or one that
+    is not exactly one JSON object, gives null. Of a repeated field the last one counts.
+    """
+    def typed(found: Column) -> Column:
+        p = found["payload"]
+        user = F.struct(p["User"]["Id"].alias("Id"), json_string(p["User"]["timestamp"]).try_cast("timestamp").alias("timestamp"),
+                        *(json_string(p["User"][name]).alias(name) for name in ("Name", "ScreenName", "Location")))
+        tags = F.transform(p["HashtagEntities"], lambda tag: F.when(tag.isNotNull(), F.struct(json_string(tag["Text"]).alias("Text"))))
+        payload = F.struct(p["CreatedAt"].alias("CreatedAt"), p["Id"].alias("Id"), json_string(p["Text"]).alias("Text"),
+                           F.when(p["User"].isNotNull(), user).alias("User"), tags.alias("HashtagEntities"))
+        return F.when(found.isNotNull(), F.struct(F.when(p.isNotNull(), payload).alias("payload")))
+    return let(json_object(utf8_text(value), ENVELOPE), typed)
+
+
+def message_fault(value: Column, envelope: Column) -> Column:
+    """Why a message yields no post, given its parsed envelope; null when it yields one.
+
+    null_value, not_json (not a JSON object once read as UTF-8), no_payload,
+    no_text (no string Text field, matched with case) and bad_id (Id missing,
+    null or not a 64-bit integer), in this order.
     """
-    return F.from_json(utf8_text(value), POST_SCHEMA, {"allowSingleQuotes": "false"})
+    payload = envelope["payload"]
+    return (F.when(value.isNull(), "null_value").when(envelope.isNull(), "not_json").when(payload.isNull(), "no_payload")
+            .when(payload["Text"].isNull(), "no_text").when(payload["Id"].isNull(), "bad_id"))
+
+
+def with_envelope(messages: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add the decoded ``envelope`` next to the message columns, parsed once per row."""
+    return compute_once(messages, envelope=parse_envelope(F.col(value_col)))
 
 
 def with_payload(messages: DataFrame, value_col: str = "value") -> DataFrame:
@@ -55,9 +85,8 @@ def project_posts(decoded: DataFrame) -> DataFrame:
 def extract_json_text(messages: DataFrame, path: str = "$.payload.Text",
                       value_col: str = "value", out_col: str = "text") -> DataFrame:
     """The value at a JSON path of each message; null when the message is not valid JSON."""
-    s = utf8_text(F.col(value_col))
-    return messages.withColumn(
-        out_col, F.when(F.try_parse_json(s).isNotNull(), F.get_json_object(s, path)))
+    text = utf8_text(F.col(value_col))
+    return messages.withColumn(out_col, F.when(json_object(text).isNotNull(), F.get_json_object(text, path)))
 
 
 def enrich_payload_json(messages: DataFrame, tokens_col: str, value_col: str = "value") -> DataFrame:

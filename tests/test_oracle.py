@@ -4,6 +4,7 @@ import pytest
 
 from moodweave.plans import corpus as C
 from moodweave.plans import labelling as P
+from moodweave.plans import quarantine as Q
 from tests.oracle_check import diff, duck, rows_of_spark, rows_of_sql
 
 JOBS = {
@@ -19,7 +20,7 @@ JOBS = {
     "accuracy": C.accuracy,
     "confusion_matrix": C.confusion_matrix,
     "class_metrics": C.class_metrics,
-    "read_lexicon": P.read_lexicon_job,
+    "read_lexicon": Q.read_lexicon,
     "emotion_by_hour": P.emotion_by_hour,
     "vote_outcomes": P.vote_outcomes,
     "filter_has_emoticon": P.filter_has_emoticon,

@@ -73,9 +73,9 @@ def test_windowed_jobs_agree(spark, sf0001):
 
 
 def test_quarantine_stream_equals_batch(spark, sf0001):
-    from moodweave.plans import labelling as P
+    from moodweave.plans import quarantine as Q
     got = sorted(tuple(r) for r in PS.malformed_messages_stream(spark, sf0001).collect())
-    want = sorted(tuple(r) for r in P.malformed_messages(spark, sf0001).collect())
+    want = sorted(tuple(r) for r in Q.malformed_messages(spark, sf0001).collect())
     assert got == want and got
 
 
