@@ -107,10 +107,14 @@ def tally_votes(posts: DataFrame, lexicon: DataFrame, extra_keys: Sequence[str]
     coded = distinct.select(*keys, "copies", F.explode_outer(codes).alias("codepoint"))
     counts = (coded.join(lexicon, "codepoint", "left").groupBy(*keys, *sides, "emotion")
               .agg(F.max("copies").alias("copies"), F.coalesce(F.sum(F.when(F.col("emotion").isNotNull(), F.col("copies"))), F.lit(0)).alias("n")))
-    return counts.groupBy(*keys, *sides).agg(
-        F.max("copies").alias("copies"), F.sum("n").alias("votes"), F.count("emotion").alias("emotions"),
-        F.min(F.struct((-F.col("n")).alias("n"), "emotion")).getField("emotion").alias("first"),
-        F.max(F.struct("n", "emotion")).getField("emotion").alias("last"))
+    return counts.groupBy(*keys, *sides).agg(F.max("copies").alias("copies"), *tally_columns())
+
+
+def tally_columns() -> list[Column]:
+    """``votes``, ``emotions``, ``first`` and ``last``, aggregated from the number ``n`` of votes for each emotion."""
+    return [F.sum("n").alias("votes"), F.count("emotion").alias("emotions"),
+            F.min(F.struct((-F.col("n")).alias("n"), "emotion")).getField("emotion").alias("first"),
+            F.max(F.struct("n", "emotion")).getField("emotion").alias("last")]
 
 
 def tally_outcome() -> Column:

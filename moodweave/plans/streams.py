@@ -27,6 +27,7 @@ from moodweave.sources import archive as AR
 from moodweave.sources import messages as M
 from moodweave.sources.tables import table_path
 from moodweave.streaming import labelling as SL
+from moodweave.streaming import live as LV
 from moodweave.streaming import sources as SS
 
 MESSAGES_FILE = "post_messages.parquet"
@@ -74,6 +75,11 @@ def _votes(spark: SparkSession, root: str, beats: str) -> DataFrame:
     return SL.tumbling_votes(matched, SL.heartbeat_stream(spark, beats), time_col="msg_time")
 
 
+def _tallies(spark: SparkSession, root: str, beats: str) -> DataFrame:
+    t = Tables(spark, root)
+    return SL.window_tallies(_messages(spark, root), SL.heartbeat_stream(spark, beats), t.lexicon, t.language_words)
+
+
 def tumbling_votes(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Votes per post and 5-second window, each group emitted once its window closes."""
     work = work or new_work_dir(spark, "tumbling_votes")
@@ -93,7 +99,7 @@ def label_posts_stream(spark: SparkSession, root: str, work: str | None = None)
 
 def _label_topic(spark: SparkSession, root: str, work: str) -> str:
     def build(beats: str) -> DataFrame:
-        return L.encode_labelled_json(SL.labelled_groups(_votes(spark, root, beats)))
+        return L.encode_labelled_json(SL.labelled_groups(_tallies(spark, root, beats)))
     return _windowed(spark, root, work, build)
 
 
@@ -102,10 +108,31 @@ def emotion_counts_stream(spark: SparkSession, root: str, work: str | None = Non
     work = work or new_work_dir(spark, "emotion_counts_stream")
 
     def build(beats: str) -> DataFrame:
-        return SL.emotion_counts(SL.labelled_groups(_votes(spark, root, beats)))
+        return SL.emotion_counts(SL.labelled_groups(_tallies(spark, root, beats)))
     return spark.read.parquet(_windowed(spark, root, work, build))
 
 
+def vote_outcomes_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """How the votes of each 5-second window ended, appended once the window has closed."""
+    work = work or new_work_dir(spark, "vote_outcomes_stream")
+    return spark.read.parquet(_windowed(spark, root, work, lambda beats: SL.vote_outcomes(_tallies(spark, root, beats))))
+
+
+def live_labelling(spark: SparkSession, root: str, work: str | None = None, target: str | None = None) -> DataFrame:
+    """The live job with the message log as input topic, stopped once it has labelled all that is there.
+
+    A later call with the same work folder resumes there. Labels go to ``target``, by default a folder in ``work``.
+    """
+    work = work or new_work_dir(spark, "live_labelling")
+    target, t = target or f"{work}/labels", Tables(spark, root)
+    query = LV.label_folder(_messages(spark, root), target, work, t.lexicon, t.language_words)
+    try:
+        LV.wait_until_idle(query)
+    finally:
+        query.stop()
+    return spark.read.schema("key string, value string").parquet(target)
+
+
 def archive_labels(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Label topic archived as JSON lines (at most 1,000 per file), read back."""
     work = work or new_work_dir(spark, "archive_labels")

@@ -33,12 +33,13 @@ def test_pooled_vectors_are_means_over_positions(spark):
 
 
 def test_counted_votes_equal_collected_votes(spark):
-    votes = {"a": ["joy"], "b": ["joy", "fear"], "c": ["joy", "fear", "joy", "fear"], None: ["love"] * 500 + ["joy"]}
-    rows = [(key, emotion) for key, emotions in votes.items() for emotion in emotions]
-    joined = spark.createDataFrame(rows, "key string, emotion string").select(
-        "key", *[F.lit(None).cast("string").alias(c) for c in L.POST_KEYS[1:]], "emotion")
-    got = {r.key: r.label for r in L.elect(joined).collect()}
-    assert got == {"a": "joy", "b": "invalid", "c": "fear", None: "love"}
+    lexicon = spark.createDataFrame([("U+1F600", "joy"), ("U+1F631", "fear"), ("U+1F60D", "love")], "codepoint string, emotion string")
+    posts = {"a": ("\U0001F600", 1), "b": ("\U0001F600\U0001F631", 1), "c": ("\U0001F631\U0001F600", 2), None: ("\U0001F60D\U0001F600", 500)}
+    rows = spark.createDataFrame([(key, text) for key, (text, copies) in posts.items() for _ in range(copies)], "key string, value string")
+    rows = rows.select("key", *[F.lit(None).cast("string").alias(c) for c in L.POST_KEYS[1:3]], "value")
+    got = {r.key: r.label for r in L.elect(rows, lexicon).collect()}
+    assert got == {"a": "joy", "b": "invalid", "c": "fear", None: "joy"}
+    joined = L.join_lexicon(L.with_codes(rows), lexicon)
     assert got == {r.key: r.label for r in L.vote(L.collect_votes(joined)).collect()}
 
 

@@ -31,9 +31,8 @@ def _move_files(from_dir, to_dir, tag):
 
 def _build(spark, t, src, beats):
     stream = SS.file_message_stream(spark, src)
-    matched = SL.matched_votes(stream, t.lexicon, t.language_words, time_col="msg_time")
-    votes = SL.tumbling_votes(matched, SL.heartbeat_stream(spark, beats), time_col="msg_time")
-    return L.encode_labelled_json(SL.labelled_groups(votes))
+    tallies = SL.window_tallies(stream, SL.heartbeat_stream(spark, beats), t.lexicon, t.language_words)
+    return L.encode_labelled_json(SL.labelled_groups(tallies))
 
 
 def test_restart_and_stream_equals_batch(spark, sf0001, staged):
@@ -69,6 +68,11 @@ def test_windowed_jobs_agree(spark, sf0001):
     n = labels.count()
     assert n > 0
     assert counts.agg(F.sum("posts")).first()[0] == n
+    outcomes = PS.vote_outcomes_stream(spark, sf0001)
+    decided = {r.window_start: r.single + r.plurality + r.tie for r in outcomes.collect()}
+    assert {start: posts for start, posts in decided.items() if posts} == {
+        r.window_start: r.n for r in counts.groupBy("window_start").agg(F.sum("posts").alias("n")).collect()}
+    assert outcomes.count() == len(decided) and outcomes.agg(F.sum("no_vote")).first()[0] > 0
     assert votes.where(F.col("window_end") == F.col("window_start") + F.expr("INTERVAL 5 SECONDS")).count() == votes.count()
 
 
