@@ -7,6 +7,8 @@ regression, both over fixed label ids 0-5, followed by a stage that writes the p
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import keyword_only
 from pyspark.ml import Pipeline, Transformer
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
@@ -29,9 +31,9 @@ SENTENCE_TERMS_SQL = (
     "'[\\\\p{{L}}\\\\p{{N}}]+(?:''[\\\\p{{L}}\\\\p{{N}}]+)*', 0) AS terms FROM __THIS__")
 
 
-def name_stage(prediction_col: str = "prediction") -> SQLTransformer:
+def name_stage(prediction_col: str = "prediction", emotions: Sequence[str] = EMOTIONS) -> SQLTransformer:
     """prediction id -> emotion name."""
-    names = ", ".join(f"'{e}'" for e in EMOTIONS)
+    names = ", ".join(f"'{e}'" for e in emotions)
     return SQLTransformer(statement=(
         f"SELECT *, element_at(array({names}), CAST({prediction_col} AS INT) + 1) AS {PREDICTED} FROM __THIS__"))
 

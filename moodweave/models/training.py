@@ -8,13 +8,14 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel, NaiveBayesModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodweave.functions.labels import label_id
-from moodweave.models.stages import PREDICTED
+from moodweave.models.stages import PREDICTED, name_stage
 from moodweave.operators.metrics import accuracy
+from moodweave.schemas import EMOTIONS
 from moodweave.sources.corpus import encode_labels, split_side
 
 log = logging.getLogger("moodweave.models")
@@ -34,6 +35,18 @@ def assign_sides(rows: DataFrame, fraction: float, sentence_col: str = "sentence
     return rows.withColumn("side", split_side(F.col(sentence_col), fraction))
 
 
+def fit_named(pipeline: Pipeline, rows: DataFrame) -> tuple[PipelineModel, list[str]]:
+    """Fit a pipeline whose last stage names the predicted emotion; returns the model and the emotions in the order of its probabilities.
+
+    Naive Bayes numbers only the labels that it has seen, so its predictions are named by those.
+    """
+    model = pipeline.fit(rows)
+    if not any(isinstance(stage, NaiveBayesModel) for stage in model.stages):
+        return model, EMOTIONS
+    seen = [EMOTIONS[int(row.label)] for row in rows.select("label").distinct().orderBy("label").collect()]
+    return PipelineModel(stages=[*model.stages[:-1], name_stage(emotions=seen)]), seen
+
+
 def fit_with_holdout(pipeline: Pipeline, rows: DataFrame, fraction: float,
                      report: TrainingReport | None = None) -> tuple[PipelineModel, TrainingReport]:
     """Fit on the training side of a sentence-hash split and log validation accuracy.
@@ -48,7 +61,7 @@ def fit_with_holdout(pipeline: Pipeline, rows: DataFrame, fraction: float,
         report.train_rows = train.count()
         if report.train_rows == 0:
             raise ValueError("no training rows left after the validation hold-out")
-        model = pipeline.fit(train)
+        model, _ = fit_named(pipeline, train)
     finally:
         train.unpersist()
     for stage in model.stages:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from moodweave.functions.labels import canonical_emotion, is_valid_sentence
 from moodweave.functions.text import ascii_words
+from moodweave.operators.labelling import tally_columns, tally_label
 from moodweave.schemas import EMOTIONS
+from moodweave.sources.corpus import row_fault
 
 
 def label_balance(corpus: DataFrame) -> DataFrame:
@@ -82,3 +84,27 @@ def majority_baseline(valid_rows: DataFrame) -> DataFrame:
             .agg(best.alias("best"), F.sum("rows").cast("bigint").alias("n_rows"))
             .select("split", F.col("best.label").alias("label"), (-F.col("best.neg")).cast("bigint").alias("rows"),
                     "n_rows", ((-F.col("best.neg")) / F.col("n_rows")).alias("share")))
+
+
+def training_sentences(curated: DataFrame, archived: DataFrame, held_out: DataFrame) -> DataFrame:
+    """Each sentence of two labelled sources once, with the emotion that its rows elect, and without those of a test set.
+
+    All three have ``sentence`` and ``emotion``. Sentences that differ only in the number of spaces are one. Rows unfit for training
+    don't count, but every test row keeps its sentence out. A sentence whose rows all disagree is left out, as an undecided vote is.
+    Rows are counted per sentence and emotion before the shuffle, and nothing is joined.
+    """
+    sentence = F.trim(F.regexp_replace("sentence", " +", " ")).alias("sentence")
+
+    def candidates(rows: DataFrame, *counts: int) -> DataFrame:
+        fit = rows.where(row_fault(F.col("sentence"), F.col("emotion")).isNull())
+        return fit.select(sentence, canonical_emotion(F.col("emotion")).alias("emotion"), *map(F.lit, counts))
+
+    rows = (candidates(curated, 1, 0, 0).union(candidates(archived, 0, 1, 0))
+            .union(held_out.select(sentence, F.lit(None).cast("string"), F.lit(0), F.lit(0), F.lit(1)))
+            .toDF("sentence", "emotion", "corpus", "archive", "test"))
+    votes = (rows.groupBy("sentence", "emotion").agg(*(F.sum(c).alias(c) for c in ("corpus", "archive", "test")))
+             .withColumn("n", F.col("corpus") + F.col("archive")))
+    elected = votes.groupBy("sentence").agg(F.sum("corpus").alias("corpus_rows"), F.sum("archive").alias("archive_rows"),
+                                            F.sum("test").alias("test"), *tally_columns())
+    return (elected.where("test = 0").select("sentence", tally_label().alias("emotion"), "corpus_rows", "archive_rows")
+            .where("emotion IS NOT NULL"))

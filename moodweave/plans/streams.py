@@ -94,10 +94,11 @@ def tumbling_votes(spark: SparkSession, root: str, work: str | None = None) -> D
 def label_posts_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Keyed JSON labels published by the continuous labelling job."""
     work = work or new_work_dir(spark, "label_posts_stream")
-    return spark.read.parquet(_label_topic(spark, root, work))
+    return spark.read.parquet(publish_labels(spark, root, work))
 
 
-def _label_topic(spark: SparkSession, root: str, work: str) -> str:
+def publish_labels(spark: SparkSession, root: str, work: str) -> str:
+    """Run the labelling stream in the folder ``work``; returns the folder of published messages."""
     def build(beats: str) -> DataFrame:
         return L.encode_labelled_json(SL.labelled_groups(_tallies(spark, root, beats)))
     return _windowed(spark, root, work, build)
@@ -136,7 +137,7 @@ def live_labelling(spark: SparkSession, root: str, work: str | None = None, targ
 def archive_labels(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Label topic archived as JSON lines (at most 1,000 per file), read back."""
     work = work or new_work_dir(spark, "archive_labels")
-    topic = _label_topic(spark, root, f"{work}/labels")
+    topic = publish_labels(spark, root, f"{work}/labels")
     archive = f"{work}/archive"
     values = spark.readStream.schema("key string, value string").parquet(topic).select("value")
     _run(values, archive, f"{work}/archive_checkpoint", fmt="text", max_records_per_file=AR.ARCHIVE_RECORDS)

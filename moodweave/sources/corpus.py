@@ -4,16 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from moodweave.functions.labels import is_valid_label, is_valid_sentence, label_id
 from moodweave.schemas import CORPUS_SCHEMA, LABEL_ALIASES
 
 
-def read_corpus_file(spark, path: str, sep: str = ";") -> DataFrame:
-    """A headerless ``sentence;emotion`` text file read with the fixed corpus schema."""
-    return spark.read.csv(path, schema=CORPUS_SCHEMA, sep=sep, header=False)
+# Quotes are doubled inside quoted values, spaces belong to the value, and a value can hold line breaks.
+CORPUS_FILE = {"sep": ";", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
+
+
+def read_corpus_file(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a headerless ``sentence;emotion`` file or folder, as they are, but for empty values, which are null.
+
+    ``broken`` holds the text of a row that doesn't have exactly two fields, and is null for all others.
+    """
+    reader = spark.read.options(**CORPUS_FILE, multiLine="true", columnPruning="false", columnNameOfCorruptRecord="broken")
+    return reader.csv(path, schema=StructType([*CORPUS_SCHEMA.fields, StructField("broken", StringType())]))
+
+
+def write_corpus_file(rows: DataFrame, path: str) -> None:
+    """Write ``sentence`` and ``emotion`` in the form that ``read_corpus_file`` reads."""
+    rows.select("sentence", "emotion").write.options(**CORPUS_FILE).csv(path)
 
 
 def row_fault(sentence: Column, emotion: Column, aliases: Mapping[str, str] = LABEL_ALIASES) -> Column:

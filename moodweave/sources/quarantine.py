@@ -34,6 +34,12 @@ def faulty_corpus_lines(corpus: DataFrame) -> DataFrame:
     return _listed(corpus, "corpus_lines", F.col("line_id"), row_fault(F.col("sentence"), F.col("emotion")))
 
 
+def faulty_file_rows(rows: DataFrame) -> DataFrame:
+    """Rows of corpus files that don't have exactly two fields, by their text."""
+    # Spark refuses to read the column of broken rows alone, so the sentence is read with it.
+    return _listed(rows.where("broken IS NOT NULL"), "corpus_file", F.coalesce("broken", "sentence"), F.lit("field_count"))
+
+
 def faulty_archive_lines(lines: DataFrame) -> DataFrame:
     """Archive lines that hold no labelled record, by file and line number."""
     return _listed(parse_archive(lines), "label_archive", F.concat_ws(":", "object_key", "line_no"), F.col("fault"))
@@ -44,6 +50,11 @@ def faulty_lexicon_rows(lexicon: DataFrame, source: str = "emoji_lexicon") -> Da
     return _listed(lexicon_rejects(lexicon), source, F.col("codepoint"), F.lit("null_field"))
 
 
+def faulty_labels(records: DataFrame) -> DataFrame:
+    """Published messages that hold no labelled record, by their text."""
+    return _listed(records, "published_labels", F.col("value"), F.col("fault"))
+
+
 def write_quarantine(rejected: DataFrame, path: str) -> DataFrame:
     """Write faulty rows as a table with a folder for each source, log how many there are, and read them back."""
     rejected.write.partitionBy("source").parquet(path)
