@@ -25,12 +25,14 @@ from moodweave.llm.word_hashes import hash_windows, hash_words, text_blocks
 
 # Minwise tokens per text: all of them enter the sketch, the first ones are branched by.
 SKETCHED, COORDINATES = 512, 64
-# A node is compared exhaustively if its texts meet at most so many others on average that known links don't join to them;
-# twice as many on each further level, where fewer texts are left.
-NODE_LIMIT = 256
+# A node is compared exhaustively if its texts meet at most so many others on average that known links don't join to them.
+NODE_LIMIT = 1024
 # Texts of a larger node that all others in it are compared with; one on the first level.
 CENTERS = 32
 BROADCAST_IDS = 1_000_000
+# Nodes whose texts have at most so many shingles together are compared in one task; pairs of heavier ones are spread out.
+NODE_SHINGLES = 4_000_000
+MATRIX_CELLS = 8_000_000
 MAX_DEPTH = 6
 # Share of the pairs at the threshold that each of the two sketch tests, and the trees of an easy text, may miss.
 MISS_RATE = 1e-6
@@ -93,6 +95,63 @@ def _overlap(width: int):
     return overlap
 
 
+def _packed_sets(width: int):
+    @F.arrow_udf("binary")
+    def pack(texts: pa.Array) -> pa.Array:
+        """The sorted distinct shingle hashes of each text as bytes."""
+        sets = []
+        for at in range(0, len(texts), 64):
+            sets += [shingles.tobytes() for shingles in shingle_sets(texts[at:at + 64], width)]
+        return pa.array(sets, pa.binary())
+    return pack
+
+
+def _common_shingles(places: list[np.ndarray], rows: np.ndarray, width: int) -> np.ndarray:
+    """How many places each set of ``rows`` shares with every set, as products of membership matrices; places are below ``width``."""
+    common = np.zeros((len(rows), len(places)), np.float32)
+    step = max(256, MATRIX_CELLS // len(places))
+    for start in range(0, width, step):
+        member = np.zeros((len(places), min(step, width - start)), np.float32)
+        for row, at in enumerate(places):
+            first, last = np.searchsorted(at, (start, start + step))
+            member[row, at[first:last] - start] = 1
+        common += member[rows] @ member.T
+    return common.astype(np.int64)
+
+
+def _node_links(percent: int):
+    def link(node: pa.Table) -> pa.Table:
+        """Links between the components of one node, each confirmed on whole shingle sets; as few as join all that belong together."""
+        ids, component = (node[name].to_numpy() for name in ("text_id", "component"))
+        sets = [np.frombuffer(part, np.uint64) for part in node["shingles"].to_pylist()]
+        sizes = np.array([len(part) for part in sets])
+        names, group, members = np.unique(component, return_inverse=True, return_counts=True)
+        # Pairs inside the largest component need no look, so its texts only meet the others.
+        outside, parent, links = np.flatnonzero(group != members.argmax()), list(range(len(names))), []
+
+        def root(at: int) -> int:
+            while parent[at] != at:
+                parent[at] = at = parent[parent[at]]
+            return at
+
+        # Only shingles that occur twice can be common; each set becomes the sorted places of its own among them.
+        _, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shared = np.cumsum(times > 1) - 1
+        places = [shared[part[times[part] > 1]] for part in np.split(place, np.cumsum(sizes)[:-1])]
+        step = max(1, MATRIX_CELLS // len(sets))
+        for start in range(0, len(outside), step):
+            rows = outside[start:start + step]
+            common = _common_shingles(places, rows, int(shared[-1]) + 1)
+            total = sizes[rows][:, None] + sizes - common
+            for i, j in zip(*np.nonzero(100 * common >= percent * total)):
+                one, other = root(group[rows[i]]), root(group[j])
+                if one != other:
+                    parent[one] = other
+                    links.append((ids[rows[i]], ids[j]))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    return link
+
+
 def _least_agreeing(tokens: int, share: float) -> int:
     """The count of agreeing tokens that at most ``MISS_RATE`` of pairs stay below, if each agrees with chance ``share``."""
     count, below = 0, 0.0
@@ -231,29 +290,53 @@ class _Search:
                    .select("text_id", _child(F.col("tree"), F.col("tree")).alias("node")))
         hard = large = None
         for depth in range(1, MAX_DEPTH + 1):
-            nodes = self.work.write(self._mixed(members, depth).join(texts.select("text_id", "n_shingles", *_QUICK), "text_id"), "nodes")
+            nodes = self.work.write(self._mixed(members).join(texts.select("text_id", "n_shingles", *_QUICK), "text_id"), "nodes")
             self.work.drop(large)
             easy = F.lit(True) if depth == MAX_DEPTH else F.col("easy")
             small, large = nodes.where(easy), nodes.where(~easy)
             if hard is None:
                 hard = self.work.write(large.groupBy("text_id").agg(F.count(F.lit(1)).alias("n")), "hard")
-            pairs = _node_pairs(small, small, F.col("a.text_id") < F.col("b.text_id"), self.percent)
+            pairs, heavy = self._compare(small)
             chosen = F.pmod(F.xxhash64("text_id", F.lit(depth)), F.col("size")) < min(8 ** (depth - 1), CENTERS)
             centers = large.where(chosen | (F.col("text_id") == F.col("first")))
             self._join(pairs.union(_node_pairs(large, centers, F.col("a.text_id") != F.col("b.text_id"), self.percent)))
             large = self.work.write(large.select("text_id", "node"), "large")
-            self.work.drop(nodes)
+            self.work.drop(nodes, heavy)
             if large.isEmpty():
                 break
             # Known links can have made a node easy. It stays as it is; the others branch.
-            known = self._mixed(large, depth).join(texts.select("text_id", "tokens"), "text_id")
+            known = self._mixed(large).join(texts.select("text_id", "tokens"), "text_id")
             branches = (known.where(~F.col("easy")).withColumn("coordinate", F.explode(_branch(F.col("node"), self.percent)))
                         .select("text_id", _child(F.col("node"), F.col("coordinate")).alias("node")))
             members = known.where("easy").select("text_id", "node").union(branches)
         self.work.drop(large)
         return hard
 
-    def _mixed(self, members: DataFrame, depth: int) -> DataFrame:
+    def _compare(self, small: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Link the texts of small nodes; returns the pairs of those with too many shingles for one task, and the table they are read from.
+
+        Only texts that may be alike to one of another component take part. A node yields fewer links than it has texts, however many
+        of its pairs are similar.
+        """
+        sides = small.alias("a"), small.alias("b")
+        met = self.work.write(sides[0].join(sides[1], (F.col("a.node") == F.col("b.node")) & _maybe_alike(self.percent), "left_semi"), "met")
+        light = F.col("shingles") <= NODE_SHINGLES
+        volumes = met.groupBy("node").agg(F.sum("n_shingles").alias("shingles"))
+        ids = self.work.write(met.join(volumes.where(light), "node", "left_semi").select("text_id").distinct(), "wanted")
+        count = ids.count()
+        if count:
+            texts = self.bodies.join(F.broadcast(ids) if count <= BROADCAST_IDS else ids, "text_id", "left_semi").dropDuplicates(["text_id"])
+            sets = texts.select("text_id", _packed_sets(self.width)("body").alias("shingles"))
+            rows = met.join(volumes.where(light).select("node"), "node", "left_semi").select("node", "text_id", "component").join(sets, "text_id")
+            links = self.work.write(rows.groupBy("node").applyInArrow(_node_links(self.percent), "a bigint, b bigint"), "links")
+            if not links.isEmpty():
+                self._merge(links)
+            self.work.drop(links)
+        self.work.drop(ids)
+        heavy = met.join(volumes.where(~light), "node", "left_semi")
+        return _node_pairs(heavy, heavy, F.col("a.text_id") < F.col("b.text_id"), self.percent), met
+
+    def _mixed(self, members: DataFrame) -> DataFrame:
         """The members of nodes with several components, their own ``component``, the node's ``size`` and ``first`` text, and whether it is ``easy``."""
         named = (members.join(self.groups.withColumnRenamed("id", "text_id"), "text_id", "left")
                  .withColumn("component", F.coalesce("component", "text_id")))
@@ -261,7 +344,7 @@ class _Search:
         sizes = parts.groupBy("node").agg(F.sum("n").cast("bigint").alias("size"), F.sum(F.col("n") * F.col("n")).alias("joined"),
                                           F.count(F.lit(1)).alias("components"), F.min("first").alias("first"))
         apart = (F.col("size").cast("double") * F.col("size") - F.col("joined")) / 2
-        mixed = sizes.where("components > 1").select("node", "size", "first", (apart <= NODE_LIMIT * 2 ** (depth - 1) * F.col("size")).alias("easy"))
+        mixed = sizes.where("components > 1").select("node", "size", "first", (apart <= NODE_LIMIT * F.col("size")).alias("easy"))
         return named.join(mixed, "node")
 
     def _join(self, pairs: DataFrame) -> None:
