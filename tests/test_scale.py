@@ -6,6 +6,7 @@ from moodweave.models import features as FT
 from moodweave.operators import analytics as A
 from moodweave.operators import labelling as L
 from moodweave.operators import messages as G
+from moodweave.plans import corpus
 
 EXTREMES = [-2 ** 63, 2 ** 63 - 1, 1_700_003_599_999]
 
@@ -32,6 +33,21 @@ def test_pooled_vectors_are_means_over_positions(spark):
     assert got == {1: [2.0, 4.0], 2: [2.0, 4.0], 3: [0.0, 0.0], 4: [0.0, 0.0]}
 
 
+def test_pooled_vectors_are_dealt_out_to_the_given_number_of_tasks(spark):
+    forms, vectors = _tables(spark)
+    rows = spark.range(4000).select("id", F.concat(F.lit("cats "), F.col("id") % 2000).alias("s"))
+    pooled = FT.pool_vectors(rows, "s", [], forms, vectors, partitions=16)
+    sizes = [r.n for r in pooled.groupBy(F.spark_partition_id()).agg(F.count("pooled").alias("n")).collect()]
+    assert len(sizes) == 16 and sum(sizes) == 4000
+
+
+def test_tasks_that_pool_sentences_grow_in_number_with_the_lines(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(corpus, "POOLED_LINES", 10)
+    lines = spark.read.parquet(f"{sf0001}/corpus_lines.parquet").count()
+    tasks = corpus.pool_embeddings(spark, sf0001).select(F.spark_partition_id()).distinct().count()
+    assert lines / 20 < tasks <= -(-lines // 10)
+
+
 def test_counted_votes_equal_collected_votes(spark):
     lexicon = spark.createDataFrame([("U+1F600", "joy"), ("U+1F631", "fear"), ("U+1F60D", "love")], "codepoint string, emotion string")
     posts = {"a": ("\U0001F600", 1), "b": ("\U0001F600\U0001F631", 1), "c": ("\U0001F631\U0001F600", 2), None: ("\U0001F60D\U0001F600", 500)}
