@@ -31,7 +31,8 @@ if TYPE_CHECKING:
 _UNIT = re.compile(r" *[^ ]+| +")
 COMMIT_EVERY = 256
 # Words and borders remembered by a worker; it lives on after the encoding, so this bounds what later steps have to share with it.
-MEMO_UNITS = 60_000
+# Words met once and words met again are kept apart, so that rare ones don't drive out the frequent ones.
+MEMO_UNITS, MEMO_FITS = 60_000, 180_000
 
 
 class PieceDecoder:
@@ -75,14 +76,18 @@ class PieceCodec(PieceDecoder):
         self.rank = {text: place for place, text in enumerate(order) if len(text) > 1}
         self.longest = max(map(len, self.ids), default=1)
         self.halves: dict[str, tuple[str, str]] = {}
-        self.fits: dict[tuple[str, str], bool] = {}
+        # For each piece, whether it fits the pieces it was found behind, and how many such answers there are.
+        self.fits: dict[str, dict[str, bool]] = {}
+        self.known_fits = 0
         self.memo: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}
         self.automaton = ahocorasick.Automaton()
         for text in order:
             if len(text) > 1:
                 self._split(text)
             if text in self.halves:
-                self.automaton.add_word(text, text)
+                self.fits[text] = {}
+                self.automaton.add_word(text, (text, len(text), self.fits[text]))
         self.automaton.make_automaton()
 
     def _split(self, text: str) -> None:
@@ -122,31 +127,38 @@ class PieceCodec(PieceDecoder):
     def search(self, text: str) -> list[int]:
         """Ids of a text without the leading space that the model expects."""
         ids: list[int] = []
-        fits, full = self.fits, COMMIT_EVERY + self.longest
+        full = COMMIT_EVERY + self.longest
         # last[i] is the piece that ends i characters after base in the encoding of the text up to there.
-        base, last = 0, [""]
-        for stop, piece in self.automaton.iter(text):
+        base, last, size = 0, [""], 1
+        for stop, (piece, length, fits) in self.automaton.iter(text):
             end = stop + 1 - base
-            while len(last) < end:
-                last.append(text[base + len(last) - 1])
-            if len(last) > end:
+            if size > end:
                 continue
-            before = last[end - len(piece)]
+            while size < end:
+                last.append(text[base + size - 1])
+                size += 1
+            before = last[end - length]
             if before:
-                fit = fits.get((before, piece))
+                fit = fits.get(before)
                 if fit is None:
-                    fit = fits[before, piece] = self._fit(before, piece)
+                    fit = fits[before] = self._fit(before, piece)
+                    self.known_fits += 1
                 if not fit:
                     continue
             last.append(piece)
+            size += 1
             if end >= full and (final := self._meeting_point(last)):
                 ids += self._chain(last, final)
                 base += final
                 last = last[final:]
-        last += text[base + len(last) - 1:]
-        if len(fits) > MEMO_UNITS:
-            fits.clear()
-        return ids + self._chain(last, len(last) - 1)
+                size -= final
+        last += text[base + size - 1:]
+        if self.known_fits > MEMO_FITS:
+            for fits in self.fits.values():
+                fits.clear()
+            self.known_fits = 0
+        found = self._chain(last, len(last) - 1)
+        return ids + found if ids else found
 
     def _meeting_point(self, last: list[str]) -> int:
         """The latest boundary that the chains of all positions still in reach go through."""
@@ -160,25 +172,35 @@ class PieceCodec(PieceDecoder):
     def _chain(self, last: list[str], end: int) -> list[int]:
         found = []
         while end > 0:
-            found.append(last[end])
-            end -= len(last[end])
-        return [i for piece in reversed(found) for i in self._ids_of(piece)]
+            piece = last[end]
+            found.append(piece)
+            end -= len(piece)
+        found.reverse()
+        try:
+            return [self.ids[piece] for piece in found]
+        except KeyError:
+            return [i for piece in found for i in self._ids_of(piece)]
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian 32-bit integers."""
         if not text:
             return b""
-        memo = self.memo
+        memo, recent = self.memo, self.recent
         if len(memo) > MEMO_UNITS:
             memo.clear()
+        if len(recent) > MEMO_UNITS:
+            recent.clear()
         uneven = "  " in text or text[0] == " " or text[-1] == " "
         units = [unit[1:] for unit in _UNIT.findall(" " + text)] if uneven else text.split(" ")
         found = list(map(memo.get, units))
         for i in list(compress(range(len(units)), map(not_, found))):
             unit = units[i]
-            if unit not in memo:
-                memo[unit] = array("i", self.search(" " + unit)).tobytes()
-            found[i] = memo[unit]
+            ids = recent.get(unit)
+            if ids is None:
+                ids = recent[unit] = array("i", self.search(" " + unit)).tobytes()
+            else:
+                memo[unit] = ids
+            found[i] = ids
         return b"".join(found)
 
 
