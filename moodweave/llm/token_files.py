@@ -76,11 +76,14 @@ class TextTokenizer:
         self.memo: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        """Remember the ids of words that follow a space."""
-        plain = [word for word in words if len(word.split()) == 1 and not word[-1].isspace()]
+        """Remember the ids of words that follow a space.
+
+        A space inside a word or white space at its end would hide where the next one starts; line breaks inside don't.
+        """
+        plain = [word for word in words if " " not in word and not word[-1].isspace()]
         for at in range(0, len(plain), 500):
             part = plain[at:at + 500]
             joined = " " + " ".join(part)
@@ -103,10 +106,10 @@ class TextTokenizer:
             missing = list(compress(range(len(words)), map(not_, found)))
             if any(not words[i] or words[i][0].isspace() for i in missing):
                 first, *words = _CUT.split(text)
-                found, missing = [None] * len(words), range(len(words))
+                found = list(map(self.memo.get, words))
+                missing = list(compress(range(len(words)), map(not_, found)))
             unknown.update(words[i] for i in missing)
             units.append((text, first, words, found, missing))
-        unknown.difference_update(self.memo)
         if unknown:
             self._learn(unknown)
         encoded = []
