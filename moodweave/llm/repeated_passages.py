@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ WINDOW = 35
 # Every difference modulo 21 is a difference of two of these.
 PERIOD, COVER = 21, (0, 1, 4, 14, 16)
 _ON_COVER = np.isin(np.arange(PERIOD), COVER)
+# Bytes of text whose hashes are held at once; hashes and their order take many times the memory of the text.
+PART_BYTES = 4 << 20
 # One place, or several that are known to be repeated.
 _ROWS = "key bigint, text_id bigint, place int, places array<int>"
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -32,8 +36,8 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 def _sightings(choose: Callable[[dict, int, np.ndarray], tuple[np.ndarray, np.ndarray]]):
     """Turn batches of texts into rows that tell which hashes occur where.
 
-    ``choose`` gives the places and hashes of one text. Within a batch, equal texts and equal
-    hashes are combined: each hash is sent once under its own key, with its place if
+    ``choose`` gives the places and hashes of one text. Within a batch, equal texts are combined, and within
+    each part of it of about ``PART_BYTES``, equal hashes: each is sent once under its own key, with its place if
     it is the only one. Places already known to be repeated go together in one row per text under a key of
     their own, so that a passage in a great many documents makes no large group.
     """
@@ -41,20 +45,30 @@ def _sightings(choose: Callable[[dict, int, np.ndarray], tuple[np.ndarray, np.nd
         for batch in batches:
             ids = batch.column("text_id").to_numpy(zero_copy_only=False)
             _, first, copies = np.unique(ids, return_index=True, return_counts=True)
-            columns = {name: batch.column(name).take(pa.array(first)) for name in batch.schema.names if name != "id"}
-            owners, places, hashes = [], [], []
-            for row, data, offsets in text_blocks(columns["text"]):
-                words, starts = hash_words(data, offsets)
-                for i, (a, b) in enumerate(zip(starts[:-1], starts[1:]), row):
-                    at, found = choose(columns, i, words[a:b])
-                    owners.append(np.full(len(at), i, np.int32))
-                    places.append(at.astype(np.int32))
-                    hashes.append(found)
-            if owners:
-                yield from _combined(ids[first], copies, *map(np.concatenate, (owners, places, hashes)))
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+            parts = np.cumsum(sizes[first], dtype=np.int64) // PART_BYTES
+            cuts = np.flatnonzero(np.diff(parts, prepend=-1, append=-1))
+            for start, end in pairwise(cuts):
+                chosen = first[start:end]
+                columns = {name: batch.column(name).take(pa.array(chosen)) for name in batch.schema.names if name != "id"}
+                yield from _combined(ids[chosen], copies[start:end], *_chosen(choose, columns))
     return run
 
 
+def _chosen(choose: Callable[[dict, int, np.ndarray], tuple[np.ndarray, np.ndarray]],
+            columns: dict) -> tuple[np.ndarray, ...]:
+    """The rows, places and hashes that ``choose`` gives for all texts."""
+    owners, places, hashes = [], [], []
+    for row, data, offsets in text_blocks(columns["text"]):
+        words, starts = hash_words(data, offsets)
+        for i, (a, b) in enumerate(zip(starts[:-1], starts[1:]), row):
+            at, found = choose(columns, i, words[a:b])
+            owners.append(np.full(len(at), i, np.int32))
+            places.append(at.astype(np.int32))
+            hashes.append(found)
+    return tuple(map(np.concatenate, (owners, places, hashes)))
+
+
 def _combined(ids: np.ndarray, copies: np.ndarray, owners: np.ndarray, places: np.ndarray,
               hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
     order = np.argsort(hashes, kind="stable")
