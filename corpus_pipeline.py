@@ -2,6 +2,7 @@
 
 Each stage takes ``(spark, docs, root)`` and works on all that its predecessor
 kept. ``run`` applies them to the ``documents`` table of a folder and writes the table between the stages.
+Stages that run Python functions limit the session's Arrow batches by size, since texts can be long.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from moodweave.llm.near_duplicates import near_duplicates
 from moodweave.llm.personal_data import masked, personal_spans, train_span_classifier
 from moodweave.llm.piece_encoding import encoded
 from moodweave.llm.tables import WorkTables, read_documents, unused_name
+from moodweave.session import limit_batches
 
 MIN_LANGUAGE_SCORE = 0.4
 
@@ -26,6 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     Without any labelled text there is no language to tell apart, so all documents with a letter stay.
     """
+    limit_batches(spark)
     model = train_language_model(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -41,6 +44,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
     Rows that are equal in id and text are one document. Documents without a word stay. Groups are told apart
     by their texts, so documents with a null or repeated id are only dropped for a near copy.
     """
+    limit_batches(spark)
     key = unused_name(docs, "row_key")
     groups = near_duplicates(docs)
     first = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -52,6 +56,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a passage of the ``benchmark`` table; null and empty texts stay."""
+    limit_batches(spark)
     return without_benchmark_passages(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
 
 
@@ -70,6 +75,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace each text by its subword ids; null and empty texts have none."""
+    limit_batches(spark)
     ids = encoded(F.col("text"), tokenizer_path("piece_bpe_32k.model"))
     return docs.select("doc_id", "lang", "source", ids.alias("ids"))
 

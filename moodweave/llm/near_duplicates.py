@@ -25,6 +25,8 @@ from moodweave.llm.word_hashes import hash_windows, hash_words, text_blocks
 
 # Minwise tokens per text: all of them enter the sketch, the first ones are branched by.
 SKETCHED, COORDINATES = 512, 64
+# Texts whose shingle sets are held at once, so that memory doesn't grow with a batch.
+PART_TEXTS = 64
 # A node is compared exhaustively if its texts meet at most so many others on average that known links don't join to them.
 NODE_LIMIT = 1024
 # Texts of a larger node that all others in it are compared with; one on the first level.
@@ -64,19 +66,23 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 def _signatures(width: int):
     @F.arrow_udf(f"struct<n_shingles:bigint,{''.join(f'{name}:bigint,' for name in _SKETCH)}tokens:binary>")
     def sign(texts: pa.Array) -> pa.Array:
-        sets = shingle_sets(texts, width)
-        tokens = np.zeros((len(sets), SKETCHED), np.uint16)
-        for i, shingles in enumerate(sets):
-            lowest = np.full(SKETCHED, 2 ** 32 - 1, np.uint32)
-            for at in range(0, len(shingles), 128):
-                part = (shingles[at:at + 128] >> np.uint64(32)).astype(np.uint32)
-                np.minimum(lowest, (part * _FACTOR + _OFFSET).min(axis=1), out=lowest)
-            tokens[i] = lowest * np.uint32(0x9E3779B1) >> np.uint32(16)
-        bits = np.packbits(np.concatenate([tokens & 1, tokens >> 1 & 1], axis=1).astype(bool), axis=1)
-        sketch = bits.view(np.int64)
+        sizes, branching = [], []
+        sketch = np.zeros((len(texts), len(_SKETCH)), np.int64)
+        for start in range(0, len(texts), PART_TEXTS):
+            sets = shingle_sets(texts[start:start + PART_TEXTS], width)
+            tokens = np.zeros((len(sets), SKETCHED), np.uint16)
+            for i, shingles in enumerate(sets):
+                lowest = np.full(SKETCHED, 2 ** 32 - 1, np.uint32)
+                for at in range(0, len(shingles), 128):
+                    part = (shingles[at:at + 128] >> np.uint64(32)).astype(np.uint32)
+                    np.minimum(lowest, (part * _FACTOR + _OFFSET).min(axis=1), out=lowest)
+                tokens[i] = lowest * np.uint32(0x9E3779B1) >> np.uint32(16)
+            bits = np.packbits(np.concatenate([tokens & 1, tokens >> 1 & 1], axis=1).astype(bool), axis=1)
+            sketch[start:start + len(sets)] = bits.view(np.int64)
+            sizes += map(len, sets)
+            branching += [row[:COORDINATES].tobytes() for row in tokens]
         return pa.StructArray.from_arrays(
-            [pa.array([len(s) for s in sets], pa.int64()), *(pa.array(sketch[:, i]) for i in range(len(_SKETCH))),
-             pa.array([row[:COORDINATES].tobytes() for row in tokens], pa.binary())],
+            [pa.array(sizes, pa.int64()), *(pa.array(sketch[:, i]) for i in range(len(_SKETCH))), pa.array(branching, pa.binary())],
             ["n_shingles", *_SKETCH, "tokens"])
     return sign
 
@@ -85,8 +91,8 @@ def _overlap(width: int):
     @F.arrow_udf("struct<common:bigint,total:bigint>")
     def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
         common, total = [], []
-        for at in range(0, len(left), 64):
-            for a, b in zip(shingle_sets(left[at:at + 64], width), shingle_sets(right[at:at + 64], width)):
+        for at in range(0, len(left), PART_TEXTS):
+            for a, b in zip(shingle_sets(left[at:at + PART_TEXTS], width), shingle_sets(right[at:at + PART_TEXTS], width)):
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 common.append(both)
                 total.append(len(a) + len(b) - both)
@@ -99,10 +105,10 @@ def _packed_sets(width: int):
     @F.arrow_udf("binary")
     def pack(texts: pa.Array) -> pa.Array:
         """The sorted distinct shingle hashes of each text as bytes."""
-        sets = []
-        for at in range(0, len(texts), 64):
-            sets += [shingles.tobytes() for shingles in shingle_sets(texts[at:at + 64], width)]
-        return pa.array(sets, pa.binary())
+        parts = [pa.array([], pa.binary())]
+        for at in range(0, len(texts), PART_TEXTS):
+            parts.append(pa.array([shingles.tobytes() for shingles in shingle_sets(texts[at:at + PART_TEXTS], width)], pa.binary()))
+        return pa.concat_arrays(parts)
     return pack
 
 
@@ -116,14 +122,14 @@ def _common_shingles(places: list[np.ndarray], rows: np.ndarray, width: int) ->
             first, last = np.searchsorted(at, (start, start + step))
             member[row, at[first:last] - start] = 1
         common += member[rows] @ member.T
-    return common.astype(np.int64)
+    return common
 
 
 def _node_links(percent: int):
     def link(node: pa.Table) -> pa.Table:
         """Links between the components of one node, each confirmed on whole shingle sets; as few as join all that belong together."""
         ids, component = (node[name].to_numpy() for name in ("text_id", "component"))
-        sets = [np.frombuffer(part, np.uint64) for part in node["shingles"].to_pylist()]
+        sets = [np.frombuffer(part.as_buffer(), np.uint64) for part in node["shingles"]]
         sizes = np.array([len(part) for part in sets])
         names, group, members = np.unique(component, return_inverse=True, return_counts=True)
         # Pairs inside the largest component need no look, so its texts only meet the others.
@@ -135,19 +141,23 @@ def _node_links(percent: int):
             return at
 
         # Only shingles that occur twice can be common; each set becomes the sorted places of its own among them.
-        _, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        shared = np.cumsum(times > 1) - 1
-        places = [shared[part[times[part] > 1]] for part in np.split(place, np.cumsum(sizes)[:-1])]
+        shared = np.concatenate(sets)
+        shared.sort()
+        shared = np.unique(shared[1:][shared[1:] == shared[:-1]])
+        places = []
+        for part in sets:
+            at = np.searchsorted(shared, part)
+            places.append(at[np.searchsorted(shared, part, "right") > at].astype(np.int32))
         step = max(1, MATRIX_CELLS // len(sets))
         for start in range(0, len(outside), step):
             rows = outside[start:start + step]
-            common = _common_shingles(places, rows, int(shared[-1]) + 1)
-            total = sizes[rows][:, None] + sizes - common
-            for i, j in zip(*np.nonzero(100 * common >= percent * total)):
-                one, other = root(group[rows[i]]), root(group[j])
-                if one != other:
-                    parent[one] = other
-                    links.append((ids[rows[i]], ids[j]))
+            for i, common in zip(rows, _common_shingles(places, rows, len(shared))):
+                common = common.astype(np.int64)
+                for j in np.flatnonzero(100 * common >= percent * (sizes[i] + sizes - common)):
+                    one, other = root(group[i]), root(group[j])
+                    if one != other:
+                        parent[one] = other
+                        links.append((ids[i], ids[j]))
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
     return link
 
