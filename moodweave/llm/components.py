@@ -20,18 +20,26 @@ def connected_components(links: DataFrame, work: WorkTables | None = None) -> Da
     """
     work = work or WorkTables(links.sparkSession)
     a, b = (F.col(c) for c in links.columns)
-    edges = work.write(links.where(a != b).select(F.greatest(a, b).alias("id"), F.least(a, b).alias("component")).distinct(), "links")
-    while True:
-        both = edges.union(edges.select("component", "id"))
+    edges = work.write_narrow(links.where(a != b).select(F.greatest(a, b).alias("id"), F.least(a, b).alias("component")).distinct(), "links")
+    size = edges.count()
+    while size:
+        both = _rows(edges, ("id", "component"), ("component", "id"))
         lowest = both.groupBy("id").agg(F.min("component").alias("low"))
         lifted = (both.join(lowest, "id").where("component > id")
                   .select(F.col("component").alias("id"), F.least("low", "id").alias("component")).distinct())
         lowest = lifted.groupBy("id").agg(F.min("component").alias("low"))
-        hung = (lifted.join(lowest, "id").where("component <> low").select("component", "low")
-                .union(lowest).distinct().toDF("id", "component"))
-        before, edges = edges, work.write(hung, "links")
-        # Both tables have distinct rows, so they are equal if none of either is missing in the other.
-        same = edges.count() == before.count() and edges.join(before, ["id", "component"], "left_anti").isEmpty()
+        hung = _rows(lifted.join(lowest, "id"), ("component", "low"), ("id", "low")).where("id <> component").distinct()
+        before, edges = edges, work.write_narrow(hung, "links")
+        # Both tables have distinct rows, so they are equal if they have equally many and none is missing in the other.
+        known, size = size, edges.count()
+        same = size == known and edges.join(before, ["id", "component"], "left_anti").isEmpty()
         work.drop(before)
         if same:
-            return edges
+            break
+    return edges
+
+
+def _rows(table: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """Several rows of ``id`` and ``component`` for each row, one by each pair of columns."""
+    made = [F.struct(F.col(a).alias("id"), F.col(b).alias("component")) for a, b in pairs]
+    return table.select(F.inline(F.array(*made)))

@@ -28,12 +28,13 @@ SKETCHED, COORDINATES = 512, 64
 # Texts whose shingle sets are held at once, so that memory doesn't grow with a batch.
 PART_TEXTS = 64
 # A node is compared exhaustively if its texts meet at most so many others on average that known links don't join to them.
-NODE_LIMIT = 1024
+# That takes less time than more levels in all trees would.
+NODE_LIMIT = 4096
 # Texts of a larger node that all others in it are compared with; one on the first level.
 CENTERS = 32
 BROADCAST_IDS = 1_000_000
-# Nodes whose texts have at most so many shingles together are compared in one task; pairs of heavier ones are spread out.
-NODE_SHINGLES = 4_000_000
+# Texts, and shingles of them together, that are compared at once; larger nodes are cut into blocks that meet in pairs.
+NODE_TEXTS, NODE_SHINGLES = 2048, 4_000_000
 MATRIX_CELLS = 8_000_000
 MAX_DEPTH = 6
 # Share of the pairs at the threshold that each of the two sketch tests, and the trees of an easy text, may miss.
@@ -133,13 +134,7 @@ def _node_links(percent: int):
         sizes = np.array([len(part) for part in sets])
         names, group, members = np.unique(component, return_inverse=True, return_counts=True)
         # Pairs inside the largest component need no look, so its texts only meet the others.
-        outside, parent, links = np.flatnonzero(group != members.argmax()), list(range(len(names))), []
-
-        def root(at: int) -> int:
-            while parent[at] != at:
-                parent[at] = at = parent[parent[at]]
-            return at
-
+        outside, label, links = np.flatnonzero(group != members.argmax()), np.arange(len(names)), []
         # Only shingles that occur twice can be common; each set becomes the sorted places of its own among them.
         shared = np.concatenate(sets)
         shared.sort()
@@ -153,11 +148,10 @@ def _node_links(percent: int):
             rows = outside[start:start + step]
             for i, common in zip(rows, _common_shingles(places, rows, len(shared))):
                 common = common.astype(np.int64)
-                for j in np.flatnonzero(100 * common >= percent * (sizes[i] + sizes - common)):
-                    one, other = root(group[i]), root(group[j])
-                    if one != other:
-                        parent[one] = other
-                        links.append((ids[i], ids[j]))
+                alike = np.flatnonzero(100 * common >= percent * (sizes[i] + sizes - common))
+                while len(alike := alike[label[group[alike]] != label[group[i]]]):
+                    links.append((ids[i], ids[alike[0]]))
+                    label[label == label[group[alike[0]]]] = label[group[i]]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
     return link
 
@@ -236,7 +230,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                           _signatures(shingle_words)(F.col(text_col)).alias("s"))
               .select("id", "text_id", "s.*"))
     signed = work.write(signed, "signatures")
-    texts = work.write(signed.where("n_shingles > 0").drop("id").dropDuplicates(["text_id"]), "texts")
+    texts = work.write_narrow(signed.where("n_shingles > 0").drop("id").dropDuplicates(["text_id"]), "texts")
     rows = work.write(signed.select("id", "text_id", "n_shingles"), "rows")
     work.drop(signed)
     bodies = docs.select(F.xxhash64(F.col(text_col)).alias("text_id"), F.col(text_col).alias("body"))
@@ -277,7 +271,7 @@ class _Search:
             stop = min(trees, needed if start else 1) if start < 2 else trees
             large = self._grow(texts, range(start, stop))
             known = large if hard is None else hard.union(large)
-            counts = self.work.write(known.groupBy("text_id").agg(F.sum("n").alias("n")), "hard")
+            counts = self.work.write_narrow(known.groupBy("text_id").agg(F.sum("n").alias("n")), "hard")
             self.work.drop(hard, large)
             hard, start = counts, stop
             if stop >= needed:
@@ -300,20 +294,22 @@ class _Search:
                    .select("text_id", _child(F.col("tree"), F.col("tree")).alias("node")))
         hard = large = None
         for depth in range(1, MAX_DEPTH + 1):
-            nodes = self.work.write(self._mixed(members).join(texts.select("text_id", "n_shingles", *_QUICK), "text_id"), "nodes")
+            nodes = self.work.write_narrow(self._mixed(members).join(texts.select("text_id", "n_shingles", *_QUICK), "text_id"), "nodes")
             self.work.drop(large)
             easy = F.lit(True) if depth == MAX_DEPTH else F.col("easy")
             small, large = nodes.where(easy), nodes.where(~easy)
             if hard is None:
-                hard = self.work.write(large.groupBy("text_id").agg(F.count(F.lit(1)).alias("n")), "hard")
-            pairs, heavy = self._compare(small)
-            chosen = F.pmod(F.xxhash64("text_id", F.lit(depth)), F.col("size")) < min(8 ** (depth - 1), CENTERS)
-            centers = large.where(chosen | (F.col("text_id") == F.col("first")))
-            self._join(pairs.union(_node_pairs(large, centers, F.col("a.text_id") != F.col("b.text_id"), self.percent)))
-            large = self.work.write(large.select("text_id", "node"), "large")
-            self.work.drop(nodes, heavy)
+                hard = self.work.write_narrow(large.groupBy("text_id").agg(F.count(F.lit(1)).alias("n")), "hard")
+            self._compare(small)
             if large.isEmpty():
+                self.work.drop(nodes)
+                large = None
                 break
+            chosen = F.pmod(F.xxhash64("text_id", F.lit(depth)), F.col("size")) < min(8 ** (depth - 1), CENTERS)
+            centers = large.where(chosen | (F.col("text_id") == F.col("first")))
+            self._join(_node_pairs(large, centers, self.percent))
+            large = self.work.write_narrow(large.select("text_id", "node"), "large")
+            self.work.drop(nodes)
             # Known links can have made a node easy. It stays as it is; the others branch.
             known = self._mixed(large).join(texts.select("text_id", "tokens"), "text_id")
             branches = (known.where(~F.col("easy")).withColumn("coordinate", F.explode(_branch(F.col("node"), self.percent)))
@@ -322,29 +318,27 @@ class _Search:
         self.work.drop(large)
         return hard
 
-    def _compare(self, small: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Link the texts of small nodes; returns the pairs of those with too many shingles for one task, and the table they are read from.
+    def _compare(self, small: DataFrame) -> None:
+        """Link the texts of small nodes.
 
-        Only texts that may be alike to one of another component take part. A node yields fewer links than it has texts, however many
-        of its pairs are similar.
+        Only texts that may be alike to one of another component take part. A node yields fewer links than it has texts for each
+        pair of its blocks, however many of its pairs are similar.
         """
         sides = small.alias("a"), small.alias("b")
-        met = self.work.write(sides[0].join(sides[1], (F.col("a.node") == F.col("b.node")) & _maybe_alike(self.percent), "left_semi"), "met")
-        light = F.col("shingles") <= NODE_SHINGLES
-        volumes = met.groupBy("node").agg(F.sum("n_shingles").alias("shingles"))
-        ids = self.work.write(met.join(volumes.where(light), "node", "left_semi").select("text_id").distinct(), "wanted")
+        met = self.work.write_narrow(sides[0].join(sides[1], (F.col("a.node") == F.col("b.node")) & _maybe_alike(self.percent), "left_semi"), "met")
+        ids = self.work.write_narrow(met.select("text_id").distinct(), "wanted")
         count = ids.count()
         if count:
             texts = self.bodies.join(F.broadcast(ids) if count <= BROADCAST_IDS else ids, "text_id", "left_semi").dropDuplicates(["text_id"])
             sets = texts.select("text_id", _packed_sets(self.width)("body").alias("shingles"))
-            rows = met.join(volumes.where(light).select("node"), "node", "left_semi").select("node", "text_id", "component").join(sets, "text_id")
-            links = self.work.write(rows.groupBy("node").applyInArrow(_node_links(self.percent), "a bigint, b bigint"), "links")
+            load = F.greatest(F.count(F.lit(1)) / NODE_TEXTS, F.sum("n_shingles") / NODE_SHINGLES)
+            blocks = met.groupBy("node").agg(F.when(load > 1, F.ceil(2 * load)).otherwise(1).cast("int").alias("blocks"))
+            parts = met.join(blocks, "node").select("node", "text_id", "component", F.explode(_block_pairs()).alias("part"))
+            links = self.work.write_narrow(parts.join(sets, "text_id").groupBy("node", "part").applyInArrow(_node_links(self.percent), "a bigint, b bigint"), "links")
             if not links.isEmpty():
                 self._merge(links)
             self.work.drop(links)
-        self.work.drop(ids)
-        heavy = met.join(volumes.where(~light), "node", "left_semi")
-        return _node_pairs(heavy, heavy, F.col("a.text_id") < F.col("b.text_id"), self.percent), met
+        self.work.drop(ids, met)
 
     def _mixed(self, members: DataFrame) -> DataFrame:
         """The members of nodes with several components, their own ``component``, the node's ``size`` and ``first`` text, and whether it is ``easy``."""
@@ -365,11 +359,11 @@ class _Search:
         sketches = self.texts.drop("tokens")
         sides = [sketches.select(F.col("text_id").alias(f"{side}_id"), F.struct(*sketches.columns).alias(side)) for side in "ab"]
         # Written first, so that a pair that many trees find again is looked up once.
-        met = self.work.write(pairs.distinct(), "met")
+        met = self.work.write_narrow(pairs.distinct(), "met")
         new = met.join(reduce(DataFrame.union, self.unlike), ["a", "b"], "left_anti") if self.unlike else met
         alike = new.toDF("a_id", "b_id").join(sides[0], "a_id").join(sides[1], "b_id").where(_alike(self.percent))
-        found = self.work.write(alike.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")), "pairs")
-        wanted = self.work.write(found.select("a").union(found.select("b")).distinct().toDF("text_id"), "wanted")
+        found = self.work.write_narrow(alike.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")), "pairs")
+        wanted = self.work.write_narrow(found.select("a").union(found.select("b")).distinct().toDF("text_id"), "wanted")
         count = wanted.count()
         if count:
             ids = F.broadcast(wanted) if count <= BROADCAST_IDS else wanted
@@ -377,8 +371,8 @@ class _Search:
             overlap = _overlap(self.width)(F.col("left"), F.col("right"))
             links = (found.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
                      .select("a", "b", overlap.alias("o")).where(100 * F.col("o.common") >= self.percent * F.col("o.total")))
-            links = self.work.write(links.select("a", "b"), "links")
-            self.unlike.append(self.work.write(found.join(links, ["a", "b"], "left_anti"), "unlike"))
+            links = self.work.write_narrow(links.select("a", "b"), "links")
+            self.unlike.append(self.work.write_narrow(found.join(links, ["a", "b"], "left_anti"), "unlike"))
             if not links.isEmpty():
                 self._merge(links)
             self.work.drop(links)
@@ -392,11 +386,18 @@ class _Search:
         joined = connected_components(ends, self.work)
         moved = (known.join(joined.toDF("component", "to"), "component", "left")
                  .select("id", F.coalesce("to", "component").alias("component")))
-        self.groups = self.work.write(moved.union(joined), "groups")
+        self.groups = self.work.write_narrow(moved.union(joined), "groups")
         self.work.drop(known, joined)
 
 
-def _node_pairs(left: DataFrame, right: DataFrame, once: Column, percent: int) -> DataFrame:
+def _block_pairs() -> Column:
+    """The pairs of blocks that a text of a node with so many ``blocks`` belongs to; any two texts meet in one of them."""
+    own = F.pmod(F.xxhash64("text_id", F.lit("block")), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != own)
+    pairs = F.transform(others, lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other))
+    return F.when(F.col("blocks") > 1, pairs).otherwise(F.array(F.lit(0)))
+
+
+def _node_pairs(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
     """Pairs of texts that share a node and may be alike."""
-    return left.alias("a").join(right.alias("b"), (F.col("a.node") == F.col("b.node")) & once
-                                & _maybe_alike(percent)).select(_pair())
+    return left.alias("a").join(right.alias("b"), (F.col("a.node") == F.col("b.node")) & _maybe_alike(percent)).select(_pair())

@@ -35,6 +35,11 @@ class WorkTables:
         self.paths[id(table)] = table, path
         return table
 
+    def write_narrow(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a table of ids and other short values, which needs fewer files than there are shuffle partitions."""
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return self.write(df.coalesce(max(self.spark.sparkContext.defaultParallelism, partitions // 8)), name)
+
     def drop(self, *tables: DataFrame | None) -> None:
         """Delete tables that ``write`` returned; others are left alone. No unfinished plan may still read them."""
         for table in tables:
