enrich_payload_json: parse each message once

Symptom: enrich_payload_json took 166 CPU seconds for 560,000 messages, and 12.6 times the CPU for ten times the messages.
Evidence: its optimised plan held 16 copies of the JSON parser and two of the tokeniser and of the JSON writer, since a filter on the
written JSON and every use of a payload field repeated the expressions behind them.
Fix: the payload is decoded once per message by with_payload, messages without one are dropped before tokens are made, and the operator
can take a payload that is decoded already.
Effect: at 1 GB of input CPU 2308 -> 421 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 209 -> 33 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 13177 -> 1747 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 2.88 GB, longest task 379 -> 55 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2378 -> 421 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 229 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -71,10 +71,11 @@ def remove_stop_words(spark: SparkSession, root: str) -> DataFrame:
 def enrich_payload_json(spark: SparkSession, root: str) -> DataFrame:
     """Decoded payload re-serialised with its stop-word-free tokens as FilteredText."""
     t = Tables(spark, root)
-    text = M.parse_envelope(F.col("value")).getField("payload").getField("Text")
-    tokens = t.messages.withColumn("_tokens", X.remove_words(X.ascii_words(text), t.english_stop_words))
-    out = M.enrich_payload_json(tokens, "_tokens")
-    return out.where(F.col("value_json").isNotNull()).select(*KEY, F.col("value_json").alias("value"))
+    payload = F.col("payload")
+    decoded = M.with_payload(t.messages).where(payload.isNotNull())
+    tokens = decoded.withColumn("_tokens", X.remove_words(X.ascii_words(payload.getField("Text")), t.english_stop_words))
+    out = M.enrich_payload_json(tokens, "_tokens", payload_col="payload")
+    return out.select(*KEY, F.col("value_json").alias("value"))
 
 
 def detect_language_job(spark: SparkSession, root: str) -> DataFrame:

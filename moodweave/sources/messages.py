@@ -89,12 +89,14 @@ def extract_json_text(messages: DataFrame, path: str = "$.payload.Text",
     return messages.withColumn(out_col, F.when(json_object(text).isNotNull(), F.get_json_object(text, path)))
 
 
-def enrich_payload_json(messages: DataFrame, tokens_col: str, value_col: str = "value") -> DataFrame:
+def enrich_payload_json(messages: DataFrame, tokens_col: str, value_col: str = "value",
+                        payload_col: str | None = None) -> DataFrame:
     """Re-serialise the decoded payload with ``tokens_col`` added as FilteredText.
 
     Only schema fields are written, in schema order; null fields are omitted at
-    every level. Messages without a payload give null.
+    every level. Messages without a payload give null. ``payload_col`` names the
+    payload that ``with_payload`` has added; without it, ``value_col`` is parsed.
     """
-    payload = parse_envelope(F.col(value_col)).getField("payload")
+    payload = parse_envelope(F.col(value_col)).getField("payload") if payload_col is None else F.col(payload_col)
     enriched = F.when(payload.isNotNull(), payload.withField("FilteredText", F.col(tokens_col)))
     return messages.withColumn("value_json", F.to_json(enriched))

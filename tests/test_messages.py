@@ -1,5 +1,7 @@
 """Decoding, quarantine reasons, language detection and arrival-order lateness."""
 
+import json
+
 from pyspark.sql import functions as F
 
 from moodweave.operators import messages as G
@@ -41,6 +43,22 @@ def test_decode_keeps_every_message_and_partial_fields(spark):
     assert rows[4].Text is None and rows[1].Id is None
 
 
+def test_enriched_payloads_are_parsed_once(spark, tmp_path):
+    # Made-up messages again: one comes twice, one has no text, one has a null payload.
+    more = [(0, 11, b'{"payload":{"Id":11,"Text":null,"User":{"Name":null},"extra":1}}'), (0, 12, b'{"payload":null}'),
+            (0, 13, b'{"payload":{"Id":13,"Text":"The cat AND the hat"}}'), (0, 14, b'{"payload":{"Id":13,"Text":"The cat AND the hat"}}')]
+    rows = spark.createDataFrame(RAW + more, "msg_partition int, msg_offset bigint, value binary")
+    rows.write.parquet(f"{tmp_path}/post_messages.parquet")
+    spark.createDataFrame([("en", "the"), ("en", "and")], "lang string, word string").write.parquet(f"{tmp_path}/lang_stopwords.parquet")
+    enriched = P.enrich_payload_json(spark, str(tmp_path))
+    got = {r.msg_offset: json.loads(r.value) for r in enriched.collect()}
+    cat = {"Id": 13, "Text": "The cat AND the hat", "FilteredText": ["cat", "hat"]}
+    assert got == {6: {"Id": 6}, 7: {"Text": "x", "FilteredText": ["x"]},
+                   8: {"CreatedAt": 5, "Id": 8, "Text": "fine \U0001F600", "User": {"Location": "Oslo"}, "FilteredText": ["fine"]},
+                   9: {"Text": "x", "FilteredText": ["x"]}, 11: {"Id": 11, "User": {}}, 13: cat, 14: cat}
+    assert enriched._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
 def test_language_ties_and_und(spark):
     words = {"the": ["en"], "de": ["es", "fr"], "la": ["es", "fr"], "und": ["de"]}
     df = spark.createDataFrame([(1, "The the LA"), (2, "de la"), (3, "xyz 123"), (4, None)], "i int, t string")
