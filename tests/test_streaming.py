@@ -87,3 +87,16 @@ def test_archive_round_trip(spark, sf0001):
     archived = PS.archive_labels(spark, sf0001)
     published = PS.label_posts_stream(spark, sf0001).select(F.from_json("value", "CreatedAt string, Id string, sentence string, emotion string, Location string").alias("v")).select("v.*")
     assert sorted(map(tuple, archived.collect()), key=repr) == sorted(map(tuple, published.collect()), key=repr)
+
+
+def test_window_tallies_clean_each_text_once(spark):
+    # Made-up messages: a repeated post, an emoticon inside a link, one without votes, and rows without a text.
+    texts = ['"I am the \U0001F600"', '"I am the \U0001F600"', '"see the http://x/\U0001F600"', '"the \U0001F601"', "null", '"the end"']
+    rows = [(f'{{"payload":{{"Id":{7 if i < 2 else i},"Text":{text}}}}}'.encode(),) for i, text in enumerate(texts)] + [(None,), (b"[]",)]
+    messages = spark.createDataFrame(rows, "value binary").withColumn("msg_time", F.timestamp_seconds(F.lit(100)))
+    lexicon = spark.createDataFrame([("U+1F600", "joy")], "codepoint string, emotion string")
+    beats = spark.createDataFrame([], SL.HEARTBEAT_SCHEMA)
+    tallies = SL.window_tallies(messages, beats, lexicon, {"the": ["en"]})
+    assert sorted((r.key, r.value, r.votes, r.first) for r in tallies.select("key", "value", "votes", "first").collect()) == [
+        ("3", "the \U0001F601", 0, None), ("7", "I am the \U0001F600", 2, "joy")]
+    assert tallies._jdf.queryExecution().optimizedPlan().toString().count("http") == 1
